@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from reelrank.functions.ranking import SCORE_DECIMALS, rank_key, top_k
 from reelrank.functions.text import genre_terms
+from reelrank.session import materialize
 
 
 # ---------------------------------------------------------------- features
@@ -69,53 +70,93 @@ def tfidf(tf: DataFrame, n_docs: int, feature_col: str = "term") -> DataFrame:
 
 # ---------------------------------------------------------------- sparse cosine
 
-def sparse_cosine_pairs(weights: DataFrame, threshold: float, feature_col: str = "term",
-                        id_col: str = "item_id") -> DataFrame:
-    """All ordered pairs of different ids whose sparse vectors have cosine above ``threshold``.
+def sparse_vector_pairs(weights: DataFrame, threshold: float, feature_col: str = "term",
+                        id_col: str = "item_id") -> tuple[DataFrame, DataFrame]:
+    """Score pairs of distinct sparse vectors; return ``(vector_pairs, members)``.
 
     ``weights`` holds ``id_col, feature_col, weight`` rows, one per non-zero
-    entry.  Zero vectors pair with nothing.  Returns ``item_id, neighbor_id,
-    score``; the comparison uses the score rounded to 9 decimals.
+    entry.  A vector's identity is its sorted (feature, weight) list, and the
+    ids sharing it are its members, represented by the smallest one.
+    ``vector_pairs`` holds ``_a, _b, score`` for both directions and for a
+    vector with itself; ``members`` maps ``_id`` to its vector ``_vec``.
+    Zero vectors pair with nothing.
     """
     entries = weights.select(F.col(id_col).alias("_id"), F.col(feature_col).alias("_f"),
                              F.col("weight").cast("double").alias("_w"))
-    # A vector's identity is its sorted (feature, weight) list; equal lists
-    # share one representative, the smallest id carrying it.
-    signature = (entries.groupBy("_id")
-                 .agg(F.sort_array(F.collect_list(F.struct("_f", "_w"))).alias("_sig")))
-    members = (signature.groupBy("_sig").agg(F.min("_id").alias("_vec"))
-               .join(signature, "_sig").select("_id", "_vec"))
+    signature = materialize(
+        entries.groupBy("_id")
+        .agg(F.sort_array(F.collect_list(F.struct("_f", "_w"))).alias("_sig")))
+    members = materialize(signature.groupBy("_sig").agg(F.min("_id").alias("_vec"))
+                          .join(signature, "_sig").select("_id", "_vec"))
     vectors = (signature.join(members, "_id").filter(F.col("_id") == F.col("_vec"))
                .select("_vec", F.explode("_sig").alias("_e"))
                .select("_vec", F.col("_e._f").alias("_f"), F.col("_e._w").alias("_w"))
                .filter(F.col("_w") != 0.0))
     norms = vectors.groupBy("_vec").agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_n"))
-    unit = (vectors.join(norms.filter(F.col("_n") > 0), "_vec")
-            .select("_vec", "_f", (F.col("_w") / F.col("_n")).alias("_u")))
+    unit = materialize(vectors.join(norms.filter(F.col("_n") > 0), "_vec")
+                       .select("_vec", "_f", (F.col("_w") / F.col("_n")).alias("_u")))
 
     a = unit.select(F.col("_vec").alias("_a"), "_f", F.col("_u").alias("_ua"))
     b = unit.select(F.col("_vec").alias("_b"), "_f", F.col("_u").alias("_ub"))
-    vec_pairs = (a.join(b, "_f").filter(F.col("_a") <= F.col("_b"))
-                 .groupBy("_a", "_b").agg(F.sum(F.col("_ua") * F.col("_ub")).alias("score"))
-                 .filter(F.round("score", SCORE_DECIMALS) > F.lit(float(threshold))))
-    # Mirror the upper triangle; a vector paired with itself expands to the
-    # ordered pairs of its distinct members.
-    both = vec_pairs.unionByName(
-        vec_pairs.filter(F.col("_a") != F.col("_b"))
+    upper = (a.join(b, "_f").filter(F.col("_a") <= F.col("_b"))
+             .groupBy("_a", "_b").agg(F.sum(F.col("_ua") * F.col("_ub")).alias("score"))
+             .filter(F.round("score", SCORE_DECIMALS) > F.lit(float(threshold))))
+    upper = materialize(upper)
+    both = upper.unionByName(
+        upper.filter(F.col("_a") != F.col("_b"))
         .select(F.col("_b").alias("_a"), F.col("_a").alias("_b"), "score"))
+    return both, members
+
+
+def expand_vector_pairs(vector_pairs: DataFrame, members: DataFrame,
+                        left_ids: DataFrame | None = None) -> DataFrame:
+    """Expand vector pairs to ordered pairs of different ids ``item_id, neighbor_id, score``.
+
+    ``left_ids`` (one ``item_id`` column) restricts the first id of each
+    pair, so callers that need the neighbours of a few movies never build
+    the full pair table.
+    """
     left = members.select(F.col("_id").alias("item_id"), F.col("_vec").alias("_a"))
+    if left_ids is not None:
+        left = left.join(left_ids.select("item_id").distinct(), "item_id", "left_semi")
     right = members.select(F.col("_id").alias("neighbor_id"), F.col("_vec").alias("_b"))
-    return (both.join(left, "_a").join(right, "_b")
+    return (vector_pairs.join(left, "_a").join(right, "_b")
             .filter(F.col("item_id") != F.col("neighbor_id"))
             .select("item_id", "neighbor_id", "score"))
 
 
+def sparse_cosine_pairs(weights: DataFrame, threshold: float, feature_col: str = "term",
+                        id_col: str = "item_id") -> DataFrame:
+    """All ordered pairs of different ids whose sparse vectors have cosine above ``threshold``.
+
+    Returns ``item_id, neighbor_id, score``; the comparison uses the score
+    rounded to 9 decimals.
+    """
+    pairs, members = sparse_vector_pairs(weights, threshold, feature_col, id_col)
+    return expand_vector_pairs(pairs, members)
+
+
 def rank_neighbors(pairs: DataFrame, k: int | None = None) -> DataFrame:
     """Number each id's neighbours by score (rounded) descending, then neighbour id."""
     ranked = top_k(pairs, ["item_id"], [rank_key("score"), F.col("neighbor_id")], k)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
+def content_weights(movies: DataFrame, num_features: int | None = None) -> tuple[DataFrame, str]:
+    """TF-IDF weights of each movie's genre terms and the name of the feature column."""
+    n_docs = movies.count()
+    tf = term_frequencies(movies, num_features)
+    feature = "term" if num_features is None else "bucket"
+    return tfidf(tf, n_docs, feature_col=feature), feature
+
+
+def content_vector_pairs(movies: DataFrame, num_features: int | None = None,
+                         threshold: float = 0.6) -> tuple[DataFrame, DataFrame]:
+    """Distinct-vector pairs and members of the genre TF-IDF similarity (see ``sparse_vector_pairs``)."""
+    weights, feature = content_weights(movies, num_features)
+    return sparse_vector_pairs(weights, threshold, feature_col=feature)
+
+
 def content_similarity(movies: DataFrame, num_features: int | None = None,
                        threshold: float = 0.6, k: int | None = None) -> DataFrame:
     """Movie-to-movie similarity from TF-IDF of genre terms, ranked per movie.
@@ -123,10 +164,7 @@ def content_similarity(movies: DataFrame, num_features: int | None = None,
     ``num_features=None`` uses exact terms; an integer hashes terms into that
     many buckets.  ``N`` counts every catalogue row.
     """
-    n_docs = movies.count()
-    tf = term_frequencies(movies, num_features)
-    feature = "term" if num_features is None else "bucket"
-    weights = tfidf(tf, n_docs, feature_col=feature)
+    weights, feature = content_weights(movies, num_features)
     pairs = sparse_cosine_pairs(weights, threshold, feature_col=feature)
     return rank_neighbors(pairs, k).select("item_id", "neighbor_id", "score", "rank")
 

@@ -74,3 +74,13 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     """A new, unique location under the shared folder for one job's output."""
     root = checkpoint_root(spark)
     return os.path.join(root, "reelrank", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that several later branches read, so
+    they are neither recomputed per branch nor lost with an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
