@@ -85,10 +85,11 @@ def online_candidates(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
     return realtime.online_candidates(triggers, edges, _seen(ratings, events), n=n)
 
 
-_CANDIDATES_CTE = f"""
+def _candidates_cte(events: str) -> str:
+    return f"""
 sim AS ({CONTENT_SIMILARITY_EXACT_SQL}),
-trig AS (SELECT user_id, arg_max(item_id, seq) AS trigger FROM rating_events GROUP BY user_id),
-seen AS (SELECT user_id, item_id FROM ratings UNION SELECT user_id, item_id FROM rating_events),
+trig AS (SELECT user_id, arg_max(item_id, seq) AS trigger FROM {events} GROUP BY user_id),
+seen AS (SELECT user_id, item_id FROM ratings UNION SELECT user_id, item_id FROM {events}),
 cand AS (
   SELECT t.user_id, s.neighbor_id AS item_id, s.score FROM trig t JOIN sim s ON s.item_id = t.trigger
   WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.user_id = t.user_id AND x.item_id = s.neighbor_id)
@@ -100,6 +101,9 @@ ranked AS (
 top AS (SELECT * FROM ranked WHERE rank <= 20)
 """
 
+
+_CANDIDATES_CTE = _candidates_cte("rating_events")
+
 ONLINE_CANDIDATES_SQL = f"""
 WITH {_CANDIDATES_CTE}
 SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM top
@@ -124,11 +128,13 @@ def online_recommendations_batch(spark: SparkSession, data_dir: str, n: int = 20
     return realtime.online_priority(cands, history, cand_edges)
 
 
-ONLINE_RECOMMENDATIONS_BATCH_SQL = f"""
-WITH {_CANDIDATES_CTE},
+def online_recommendations_sql(events: str = "rating_events", prefix: str = "") -> str:
+    """Batch real-time lists over an events relation; ``prefix`` adds leading CTEs."""
+    return f"""
+WITH {prefix}{_candidates_cte(events)},
 hist AS (
   SELECT user_id, item_id AS h, score AS r FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) AS pos FROM rating_events)
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) AS pos FROM {events})
   WHERE pos <= 20
 ),
 hs AS (
@@ -142,3 +148,6 @@ pr AS (
 SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id)
        AS INTEGER) AS rank, item_id, score FROM pr
 """
+
+
+ONLINE_RECOMMENDATIONS_BATCH_SQL = online_recommendations_sql()
