@@ -273,3 +273,99 @@ def cosine_neighbors(vectors: DataFrame, threshold: float = 0.6, k: int | None =
     pairs = dense_cosine_pairs(vectors, threshold, k=k, id_col=id_col,
                                features_col=features_col)
     return rank_neighbors(pairs, k)
+
+
+# ---------------------------------------------------------------- approximate neighbours
+
+def _probe_clusters(centroids: np.ndarray, nprobe: int):
+    """Arrow-batched: each vector's home cluster and its ``nprobe`` nearest clusters."""
+    def probe(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(home=pd.Series([], dtype="int32"),
+                                 probes=pd.Series([], dtype=object))
+                continue
+            u = np.vstack(pdf["unit"].to_numpy())
+            sims = u @ centroids.T
+            order = np.argsort(-sims, axis=1, kind="stable")[:, :nprobe]
+            yield pdf.assign(home=order[:, 0].astype("int32"),
+                             probes=[row.astype("int32") for row in order])
+    return probe
+
+
+def _cluster_scorer(threshold: float, k: int):
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        queries = pdf[pdf["_role"] == 0]
+        members = pdf[pdf["_role"] == 1]
+        if queries.empty or members.empty:
+            return _empty_pairs()
+        q = np.vstack(queries["unit"].to_numpy())
+        m = np.vstack(members["unit"].to_numpy())
+        qid = queries["id"].to_numpy(dtype=np.int64)
+        mid = members["id"].to_numpy(dtype=np.int64)
+        sims = q @ m.T
+        keep = (np.round(sims, SCORE_DECIMALS) > threshold) & (qid[:, None] != mid[None, :])
+        ia, ib = np.nonzero(keep)
+        out = pd.DataFrame({"item_id": qid[ia], "neighbor_id": mid[ib], "score": sims[ia, ib]})
+        if out.empty:
+            return _empty_pairs()
+        out["_r"] = np.round(out["score"].to_numpy(), SCORE_DECIMALS)
+        return (out.sort_values(["item_id", "_r", "neighbor_id"], ascending=[True, False, True])
+                .groupby("item_id", sort=False).head(k).drop(columns="_r"))
+    return score
+
+
+def approx_cosine_neighbors(vectors: DataFrame, threshold: float = 0.6, k: int = 20,
+                            clusters: int | None = None, nprobe: int = 6,
+                            chunk_size: int = 4096, seed: int = 7,
+                            id_col: str = "id", features_col: str = "features") -> DataFrame:
+    """Approximate top-``k`` cosine neighbours with an inverted-file index.
+
+    Unit vectors are clustered with MLlib k-means (``clusters`` defaults to
+    about the square root of the count); each vector is a member of its
+    nearest cluster and searches its ``nprobe`` nearest clusters.  Each
+    cluster's members are split into chunks of at most ``chunk_size`` and each
+    chunk is scored against the vectors probing the cluster as one matrix
+    product, keeping each query's best ``k`` above the threshold.  Work is
+    about ``n * nprobe * n / clusters`` products instead of ``n * n``; every
+    returned score is the exact cosine.  Recall (the share of the exact lists
+    found) rises with ``nprobe``; the tests measure it against the exact
+    blocked search.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    unit = materialize(normalize_vectors(vectors, id_col, features_col))
+    count = unit.count()
+    if count == 0:
+        return vectors.sparkSession.createDataFrame([], _PAIR_SCHEMA).withColumn(
+            "rank", F.lit(None).cast("int"))
+    clusters = clusters or max(1, int(round(math.sqrt(count))))
+    clusters = min(clusters, count)
+    nprobe = max(1, min(nprobe, clusters))
+    model = KMeans(k=clusters, seed=seed, maxIter=20, featuresCol="_v").fit(
+        unit.select(array_to_vector("unit").alias("_v")))
+    # At most ``clusters`` centres of the vectors' width: a bounded broadcast.
+    centres = np.vstack(model.clusterCenters())
+    norms = np.linalg.norm(centres, axis=1, keepdims=True)
+    centres = centres / np.where(norms > 0, norms, 1.0)
+    probe_schema = T.StructType(unit.schema.fields + [
+        T.StructField("home", T.IntegerType()),
+        T.StructField("probes", T.ArrayType(T.IntegerType()))])
+    placed = materialize(unit.mapInPandas(_probe_clusters(centres, nprobe), schema=probe_schema))
+
+    sizes = placed.groupBy("home").agg(F.count(F.lit(1)).alias("_size"))
+    chunks = sizes.select("home", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk_size)))
+                          .cast("int").alias("_chunks"))
+    members = (placed.join(chunks, "home")
+               .select(F.col("home").alias("_cluster"),
+                       F.pmod(F.xxhash64("id"), F.col("_chunks")).cast("int").alias("_chunk"),
+                       F.lit(1).alias("_role"), "id", "unit"))
+    queries = (placed.select("id", "unit", F.explode("probes").alias("_cluster"))
+               .join(chunks.withColumnRenamed("home", "_cluster"), "_cluster")
+               .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
+               .select("_cluster", "_chunk", F.lit(0).alias("_role"), "id", "unit"))
+    cands = (members.unionByName(queries).groupBy("_cluster", "_chunk")
+             .applyInPandas(_cluster_scorer(float(threshold), int(k)), schema=_PAIR_SCHEMA))
+    best = cands.groupBy("item_id", "neighbor_id").agg(F.max("score").alias("score"))
+    return rank_neighbors(best, k)
