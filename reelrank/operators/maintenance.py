@@ -96,7 +96,12 @@ def register_users(users: DataFrame, signups: DataFrame) -> tuple[DataFrame, Dat
                                 F.lit(True).alias("is_first"), "ts",
                                 F.array().cast("array<string>").alias("pref_genres"))
     refused = signups.join(accepted.select("signup_id"), "signup_id", "left_anti")
-    return users.unionByName(new_users), refused
+    # Rows equal in username are copies of one account; keep one of each.
+    others = [c for c in users.columns if c != "username"]
+    accounts = (users.groupBy("username").agg(F.min(F.struct(*others)).alias("_a"))
+                .select("username", *[F.col(f"_a.{c}").alias(c) for c in others])
+                .select(*users.columns))
+    return accounts.unionByName(new_users), refused
 
 
 def update_preferences(users: DataFrame, changes: DataFrame) -> DataFrame:
