@@ -195,6 +195,26 @@ def _empty_pairs() -> pd.DataFrame:
                          "score": pd.Series([], dtype="float64")})
 
 
+def _row_top_k(sims: np.ndarray, keep: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray,
+               k: int | None) -> pd.DataFrame:
+    """Pairs kept by ``keep``; with ``k``, only each row's best ``k`` (ties by id).
+
+    The ``k``-th largest rounded score of each row is found with a partial
+    partition, so only about ``k`` candidates per row are ever sorted.
+    """
+    if k is not None and keep.shape[1] > k:
+        key = np.where(keep, np.round(sims, SCORE_DECIMALS), -np.inf)
+        kth = -np.partition(-key, k - 1, axis=1)[:, k - 1]
+        keep = keep & (key >= kth[:, None])
+    ia, ib = np.nonzero(keep)
+    out = pd.DataFrame({"item_id": ids_a[ia], "neighbor_id": ids_b[ib], "score": sims[ia, ib]})
+    if k is not None and not out.empty:
+        out["_r"] = np.round(out["score"].to_numpy(), SCORE_DECIMALS)
+        out = (out.sort_values(["item_id", "_r", "neighbor_id"], ascending=[True, False, True])
+               .groupby("item_id", sort=False).head(k).drop(columns="_r"))
+    return out
+
+
 def _block_pair_scorer(threshold: float, k: int | None):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi = int(pdf["_lo"].iat[0]), int(pdf["_hi"].iat[0])
@@ -210,35 +230,41 @@ def _block_pair_scorer(threshold: float, k: int | None):
         keep = np.round(sims, SCORE_DECIMALS) > threshold
         if lo == hi:
             np.fill_diagonal(keep, False)
-        ia, ib = np.nonzero(keep)
-        out = pd.DataFrame({"item_id": ids_a[ia], "neighbor_id": ids_b[ib],
-                            "score": sims[ia, ib]})
-        if lo != hi:
-            out = pd.concat([out, pd.DataFrame({"item_id": ids_b[ib], "neighbor_id": ids_a[ia],
-                                                "score": sims[ia, ib]})], ignore_index=True)
-        if k is not None and not out.empty:
-            out["_r"] = np.round(out["score"].to_numpy(), SCORE_DECIMALS)
-            out = (out.sort_values(["item_id", "_r", "neighbor_id"],
-                                   ascending=[True, False, True])
-                   .groupby("item_id", sort=False).head(k).drop(columns="_r"))
-        return out
+            return _row_top_k(sims, keep, ids_a, ids_b, k)
+        return pd.concat([_row_top_k(sims, keep, ids_a, ids_b, k),
+                          _row_top_k(sims.T, keep.T, ids_b, ids_a, k)], ignore_index=True)
     return score
 
 
+def default_block_size(count: int, parallelism: int, largest: int = 4096,
+                       smallest: int = 256) -> int:
+    """Blocks small enough to give every core work, never above ``largest`` rows.
+
+    ``B`` blocks make ``B(B+1)/2`` block pairs; about two pairs per core
+    needs ``B`` near ``2 * sqrt(parallelism)``.  The cap keeps one pair's
+    product matrix within a few hundred megabytes.
+    """
+    wanted = math.ceil(count / max(1.0, 2.0 * math.sqrt(max(parallelism, 1))))
+    return int(min(largest, max(smallest, wanted)))
+
+
 def dense_cosine_pairs(vectors: DataFrame, threshold: float, k: int | None = None,
                        id_col: str = "id", features_col: str = "features",
-                       block_size: int = 2048, num_blocks: int | None = None) -> DataFrame:
+                       block_size: int | None = None, num_blocks: int | None = None) -> DataFrame:
     """Ordered pairs of different ids with cosine above ``threshold`` (rounded to 9 places).
 
     With ``k`` each id keeps only its ``k`` best neighbours (score descending,
     then neighbour id).  Vectors are split into ``B`` hash blocks of about
     ``block_size``; each vector is sent to the ``B`` block pairs that involve
     its block, and each pair is one matrix product.  The number of blocks is
-    derived from the vector count, so a task never holds more than two blocks.
+    derived from the vector count and the cluster's parallelism, so a task
+    never holds more than two blocks of at most 4096 vectors.
     """
     unit = normalize_vectors(vectors, id_col, features_col)
     if num_blocks is None:
         count = unit.count()
+        block_size = block_size or default_block_size(
+            count, unit.sparkSession.sparkContext.defaultParallelism)
         num_blocks = max(1, math.ceil(count / block_size))
     blocks = unit.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(num_blocks)).cast("int"))
     spread = (blocks.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(num_blocks - 1))))
@@ -305,13 +331,8 @@ def _cluster_scorer(threshold: float, k: int):
         mid = members["id"].to_numpy(dtype=np.int64)
         sims = q @ m.T
         keep = (np.round(sims, SCORE_DECIMALS) > threshold) & (qid[:, None] != mid[None, :])
-        ia, ib = np.nonzero(keep)
-        out = pd.DataFrame({"item_id": qid[ia], "neighbor_id": mid[ib], "score": sims[ia, ib]})
-        if out.empty:
-            return _empty_pairs()
-        out["_r"] = np.round(out["score"].to_numpy(), SCORE_DECIMALS)
-        return (out.sort_values(["item_id", "_r", "neighbor_id"], ascending=[True, False, True])
-                .groupby("item_id", sort=False).head(k).drop(columns="_r"))
+        out = _row_top_k(sims, keep, qid, mid, k)
+        return out if not out.empty else _empty_pairs()
     return score
 
 
