@@ -113,49 +113,57 @@ _TOPK_SCHEMA = T.StructType([
 ])
 
 
+def _empty_topk() -> pd.DataFrame:
+    return pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
+                         "item_id": pd.Series([], dtype="int64"),
+                         "score": pd.Series([], dtype="float64")})
+
+
 def _block_top_k(min_score: float | None):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         users = pdf[pdf["_side"] == 0]
         items = pdf[pdf["_side"] == 1]
         if users.empty or items.empty:
-            return pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
-                                 "item_id": pd.Series([], dtype="int64"),
-                                 "score": pd.Series([], dtype="float64")})
+            return _empty_topk()
         u = np.vstack(users["features"].to_numpy()).astype(np.float64)
         v = np.vstack(items["features"].to_numpy()).astype(np.float64)
         uid = users["id"].to_numpy(dtype=np.int64)
         iid = items["id"].to_numpy(dtype=np.int64)
         limits = users["_limit"].to_numpy(dtype=np.int64)
         scores = u @ v.T
-        order_items = np.argsort(iid, kind="stable")
-        iid_sorted = iid[order_items]
-        scores = scores[:, order_items]
-        out_u, out_i, out_s = [], [], []
-        for row in range(len(uid)):
-            s = scores[row]
-            keys = np.round(s, SCORE_DECIMALS)
-            mask = np.ones_like(s, dtype=bool) if min_score is None else s > min_score
-            idx = np.nonzero(mask)[0]
-            if idx.size == 0:
-                continue
-            # Items are in id order, so a stable sort on the rounded score
-            # breaks ties by item id.
-            best = idx[np.argsort(-keys[idx], kind="stable")][: limits[row]]
-            out_u.append(np.full(best.size, uid[row], dtype=np.int64))
-            out_i.append(iid_sorted[best])
-            out_s.append(s[best])
-        if not out_u:
-            return pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
-                                 "item_id": pd.Series([], dtype="int64"),
-                                 "score": pd.Series([], dtype="float64")})
-        return pd.DataFrame({"user_id": np.concatenate(out_u), "item_id": np.concatenate(out_i),
-                             "score": np.concatenate(out_s)})
+        keep = (np.ones_like(scores, dtype=bool) if min_score is None
+                else scores > min_score)
+        key = np.where(keep, np.round(scores, SCORE_DECIMALS), -np.inf)
+        width = int(min(limits.max(), key.shape[1]))
+        if width <= 0:
+            return _empty_topk()
+        if width < key.shape[1]:
+            # Each row's width-th best rounded score; everything at or above it
+            # (ties included) is a candidate, so the id tie-break stays exact.
+            kth = -np.partition(-key, width - 1, axis=1)[:, width - 1]
+            keep &= key >= kth[:, None]
+        rows, cols = np.nonzero(keep)
+        if rows.size == 0:
+            return _empty_topk()
+        out = pd.DataFrame({"_row": rows, "user_id": uid[rows], "item_id": iid[cols],
+                            "score": scores[rows, cols], "_r": key[rows, cols]})
+        out = out.sort_values(["_row", "_r", "item_id"], ascending=[True, False, True])
+        position = out.groupby("_row", sort=False).cumcount().to_numpy()
+        out = out[position < limits[out["_row"].to_numpy()]]
+        return out[["user_id", "item_id", "score"]]
     return score
 
 
+def _grid(n_users: int, n_items: int, parallelism: int, largest: int = 4096) -> tuple[int, int]:
+    """User and item block counts: blocks of at most ``largest`` rows, about two groups per core."""
+    ib = max(1, math.ceil(n_items / largest))
+    ub = max(math.ceil(n_users / largest), math.ceil(2 * max(parallelism, 1) / ib), 1)
+    return min(ub, max(n_users, 1)), ib
+
+
 def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int = 20,
                     min_score: float | None = 0.0, exclude: DataFrame | None = None,
-                    block_size: int = 4096) -> DataFrame:
+                    block_size: int | None = None) -> DataFrame:
     """Each user's ``k`` best items by dot product, strictly above ``min_score``.
 
     Order: score rounded to 9 decimals descending, then item id.  With
@@ -176,8 +184,11 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int = 2
     else:
         users = users.withColumn("_limit", F.lit(k).cast("long"))
     n_users, n_items = users.count(), items.count()
-    ub = max(1, math.ceil(n_users / block_size))
-    ib = max(1, math.ceil(n_items / block_size))
+    if block_size:
+        ub = max(1, math.ceil(n_users / block_size))
+        ib = max(1, math.ceil(n_items / block_size))
+    else:
+        ub, ib = _grid(n_users, n_items, users.sparkSession.sparkContext.defaultParallelism)
     u = (users.withColumn("_ub", F.pmod(F.xxhash64("id"), F.lit(ub)).cast("int"))
          .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1))))
          .withColumn("_side", F.lit(0)))
