@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,11 +96,7 @@ def sparse_vector_pairs(weights: DataFrame, threshold: float, feature_col: str =
     unit = materialize(vectors.join(norms.filter(F.col("_n") > 0), "_vec")
                        .select("_vec", "_f", (F.col("_w") / F.col("_n")).alias("_u")))
 
-    a = unit.select(F.col("_vec").alias("_a"), "_f", F.col("_u").alias("_ua"))
-    b = unit.select(F.col("_vec").alias("_b"), "_f", F.col("_u").alias("_ub"))
-    upper = (a.join(b, "_f").filter(F.col("_a") <= F.col("_b"))
-             .groupBy("_a", "_b").agg(F.sum(F.col("_ua") * F.col("_ub")).alias("score"))
-             .filter(F.round("score", SCORE_DECIMALS) > F.lit(float(threshold))))
+    upper = _prefix_filtered_dots(unit, threshold)
     upper = materialize(upper)
     both = upper.unionByName(
         upper.filter(F.col("_a") != F.col("_b"))
@@ -108,6 +104,38 @@ def sparse_vector_pairs(weights: DataFrame, threshold: float, feature_col: str =
     return both, members
 
 
+def _prefix_filtered_dots(unit: DataFrame, threshold: float) -> DataFrame:
+    """Dot products of unit vectors ``_a <= _b`` whose cosine passes the threshold.
+
+    All-pairs search with prefix filtering (Bayardo, Ma and Srikant, 2007):
+    order features globally from rarest to most common and index only each
+    vector's shortest prefix whose remaining norm is below the threshold.
+    Any pair with cosine at or above the threshold shares its earliest common
+    feature inside both prefixes, so joining prefixes on the feature finds
+    every such pair, while the common features that would pair nearly
+    everything with everything stay out of the join.  Scores are then
+    computed exactly from the full vectors.
+    """
+    bound = float(threshold) - 1e-9
+    df_counts = unit.groupBy("_f").agg(F.count(F.lit(1)).alias("_df"))
+    ordered = unit.join(df_counts, "_f")
+    # Remaining norm from each entry onwards, in rarest-first order.
+    tail = Window.partitionBy("_vec").orderBy(F.col("_df").desc(), F.col("_f").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    prefix = (ordered.withColumn("_rest", F.sqrt(F.sum(F.col("_u") * F.col("_u")).over(tail)))
+              .filter(F.col("_rest") >= F.lit(bound))
+              .select("_vec", "_f"))
+    candidates = (prefix.select(F.col("_vec").alias("_a"), "_f")
+                  .join(prefix.select(F.col("_vec").alias("_b"), "_f"), "_f")
+                  .filter(F.col("_a") <= F.col("_b"))
+                  .select("_a", "_b").distinct())
+    a = unit.select(F.col("_vec").alias("_a"), "_f", F.col("_u").alias("_ua"))
+    b = unit.select(F.col("_vec").alias("_b"), "_f", F.col("_u").alias("_ub"))
+    return (candidates.join(a, "_a").join(b, ["_b", "_f"])
+            .groupBy("_a", "_b").agg(F.sum(F.col("_ua") * F.col("_ub")).alias("score"))
+            .filter(F.round("score", SCORE_DECIMALS) > F.lit(float(threshold))))
+
+
 def expand_vector_pairs(vector_pairs: DataFrame, members: DataFrame,
                         left_ids: DataFrame | None = None) -> DataFrame:
     """Expand vector pairs to ordered pairs of different ids ``item_id, neighbor_id, score``.

@@ -189,3 +189,49 @@ def test_tuning_grid_flags_one_best(spark):
     assert len(grid) == 4 and sum(r["best"] for r in grid) == 1
     best = min(grid, key=lambda r: (r["rmse"], r["rank"], r["reg"]))
     assert best["best"] and all(math.isfinite(r["rmse"]) for r in grid)
+
+
+def _brute_content(movies_rows, threshold, buckets=None):
+    terms = {}
+    for item, genres in movies_rows:
+        for t in [x for x in genres.split("|") if x != ""]:
+            key = murmur3_32(t.encode("utf-8")) % buckets if buckets else t
+            terms.setdefault(item, {}).setdefault(key, 0)
+            terms[item][key] += 1
+    n = len(movies_rows)
+    df = {}
+    for feats in terms.values():
+        for f in feats:
+            df[f] = df.get(f, 0) + 1
+    vocab = sorted(df, key=str)
+    vectors = {item: [feats.get(f, 0) * math.log((n + 1) / (df[f] + 1)) for f in vocab]
+               for item, feats in terms.items()}
+    return brute_force_pairs(vectors, threshold)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.9])
+def test_prefix_filtered_sparse_pairs_are_complete(spark, threshold):
+    rng = np.random.default_rng(int(threshold * 10))
+    words = ["Drama", "drama", "War", "Comedy", "Sci-Fi", "Noir", "Crime ", "Kids", "é", "(none)"]
+    movies_rows = []
+    for i in range(120):
+        picks = rng.choice(len(words), size=rng.integers(0, 5), replace=True)
+        movies_rows.append((i, "|".join(words[p] for p in picks)))
+    movies = spark.createDataFrame(movies_rows, "item_id long, genres string")
+    got = {(r["item_id"], r["neighbor_id"]): r["score"]
+           for r in similarity.content_similarity(movies, threshold=threshold).collect()}
+    want = _brute_content(movies_rows, threshold)
+    assert set(got) == set(want)
+    for key, value in want.items():
+        assert got[key] == pytest.approx(value, abs=1e-9)
+
+
+def test_hashed_content_similarity_matches_brute_force(spark, sf_small):
+    movies = spark.read.parquet(f"{sf_small}/movies.parquet").select("item_id", "genres")
+    rows_ = [(r["item_id"], r["genres"]) for r in movies.collect()]
+    got = {(r["item_id"], r["neighbor_id"]): r["score"]
+           for r in similarity.content_similarity(movies, num_features=50).collect()}
+    want = _brute_content(rows_, 0.6, buckets=50)
+    assert set(got) == set(want)
+    for key, value in want.items():
+        assert got[key] == pytest.approx(value, abs=1e-9)
