@@ -286,3 +286,31 @@ def test_split_is_stable_across_partitioning(spark, sf_small):
     assert a.exceptAll(b).count() == 0 and a.count() == ratings.count()
     share = a.filter("side = 'train'").count() / a.count()
     assert abs(share - 0.8) < 0.03
+
+
+def _levenshtein(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_fuzzy_matches_equal_brute_force(spark):
+    import random
+    rng = random.Random(11)
+    alphabet = "abcdeé"
+    vocab = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 8)))
+                    for _ in range(150)})
+    queries = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 8)))
+                      for _ in range(150)})
+    got = {(r["q"], r["term"]) for r in search.fuzzy_term_matches(
+        spark.createDataFrame([(q,) for q in queries], "q string"),
+        spark.createDataFrame([(t,) for t in vocab], "term string")).collect()}
+
+    def limit(q):
+        return 0 if len(q) <= 2 else 1 if len(q) <= 5 else 2
+    want = {(q, t) for q in queries for t in vocab if _levenshtein(q, t) <= limit(q)}
+    assert got == want
