@@ -103,3 +103,36 @@ def upload_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     return (line_status(lines, value).groupBy("source")
             .agg(F.count_if(F.col("accepted")).alias("accepted"),
                  F.count_if(~F.col("accepted")).alias("rejected")))
+
+
+def _read_lines(spark, path: str) -> DataFrame:
+    """Text lines of one or more files, numbered in file order within each file split."""
+    return (spark.read.text(path)
+            .withColumn("line_id", F.monotonically_increasing_id())
+            .withColumn("source", F.lit(None).cast("string")))
+
+
+def _load(spark, path: str, check, parser, on_error: str) -> DataFrame:
+    lines = _read_lines(spark, path)
+    if on_error == "fail":
+        bad = lines.filter(~check("value")).limit(1).collect()
+        if bad:
+            raise ValueError(f"malformed line in {path}: {bad[0]['value']!r}")
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'fail' or 'drop'")
+    return parser(lines).drop("line_id")
+
+
+def load_items(spark, path: str, on_error: str = "fail") -> DataFrame:
+    """Read a caret-separated catalogue file (no header, no quoting) into typed movies."""
+    return _load(spark, path, movie_line_ok, parse_movie_lines, on_error)
+
+
+def load_ratings(spark, path: str, on_error: str = "fail") -> DataFrame:
+    """Read a comma-separated ratings file ``user,item,score,ts`` into typed ratings."""
+    return _load(spark, path, rating_line_ok, parse_rating_lines, on_error)
+
+
+def load_tags(spark, path: str, on_error: str = "fail") -> DataFrame:
+    """Read a comma-separated tags file ``user,item,tag,ts`` into typed tags (tag trimmed)."""
+    return _load(spark, path, tag_line_ok, parse_tag_lines, on_error)
