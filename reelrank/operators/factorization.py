@@ -216,24 +216,33 @@ def recommend_for_users(model: ALSModel, k: int = 20, min_score: float = 0.0) ->
 
 def tune_als(train: DataFrame, test: DataFrame, ranks: Sequence[int] = (50, 100, 200),
              regs: Sequence[float] = (1e-4, 1e-3, 0.1), iterations: int = 5,
-             seed: int = 42) -> DataFrame:
+             seed: int = 42, parallelism: int = 3, blocks: int | None = None) -> DataFrame:
     """Fit every (rank, regularisation) on one split and report hold-out RMSE with a ``best`` flag.
 
     Test rows whose user or item is absent from training are not scored.
     The best row has the lowest RMSE, ties to the smaller rank, then the
-    smaller regularisation.  The grid is small, so its rows are built on the
-    driver; each fit and evaluation is a distributed job.
+    smaller regularisation.  Like MLlib's tuning estimators, up to
+    ``parallelism`` fits are submitted at once from a thread pool, since a
+    single ALS fit leaves much of a cluster idle between its many small
+    stages.  The grid itself is a handful of numbers built on the driver.
     """
+    from multiprocessing.pool import ThreadPool
+
     spark = train.sparkSession
-    rows = []
-    for rank in ranks:
-        for reg in regs:
-            model = train_als(train, rank=rank, iterations=iterations, reg=reg, seed=seed)
-            users, items = model_factors(model)
-            predicted = predict_ratings(users, items, test.select("user_id", "item_id").distinct())
-            err = rmse(test, predicted).first()
-            rows.append((int(rank), float(reg), err["rmse"]))
-    grid = spark.createDataFrame(rows, "rank int, reg double, rmse double")
+    pairs = test.select("user_id", "item_id").distinct()
+    grid = [(int(rank), float(reg)) for rank in ranks for reg in regs]
+
+    def evaluate(setting):
+        rank, reg = setting
+        model = train_als(train, rank=rank, iterations=iterations, reg=reg, seed=seed,
+                          blocks=blocks)
+        users, items = model_factors(model)
+        err = rmse(test, predict_ratings(users, items, pairs)).first()
+        return rank, reg, err["rmse"]
+
+    with ThreadPool(processes=max(1, min(parallelism, len(grid)))) as pool:
+        rows = pool.map(evaluate, grid)
+    table = spark.createDataFrame(rows, "rank int, reg double, rmse double")
     order = [F.col("rmse").asc_nulls_last(), F.col("rank"), F.col("reg")]
-    ranked = top_k(grid, [], order, None, rank_col="_pos")
+    ranked = top_k(table, [], order, None, rank_col="_pos")
     return ranked.select("rank", "reg", "rmse", (F.col("_pos") == 1).alias("best"))
