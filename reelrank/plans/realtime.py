@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.operators import ranking, realtime, similarity
 from reelrank.plans.content import CONTENT_SIMILARITY_EXACT_SQL

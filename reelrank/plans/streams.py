@@ -16,10 +16,9 @@ from reelrank.operators import similarity
 from reelrank.session import scratch_location
 from reelrank.sources.streams import read_table_stream
 from reelrank.sources.tables import load
-from reelrank.streaming import versioned
 from reelrank.streaming.log_filter import start_log_filter
 from reelrank.streaming.online import current_lists, start_online_recommendations
-from reelrank.streaming.recent_state import RECENT_OUTPUT, current_snapshots, track_recent_ratings
+from reelrank.streaming.recent_state import current_recent_ratings, start_recent_ratings
 from reelrank.streaming.upsert import current_ratings, start_rating_upserts
 from reelrank.plans.realtime import (RATING_LOG_FILTER_SQL, RECENT_RATINGS_SQL,
                                      PARSE_RATING_EVENTS_SQL, online_recommendations_sql)
@@ -43,27 +42,6 @@ def rating_log_filter_stream(spark: SparkSession, data_dir: str, out_dir: str |
 RATING_LOG_FILTER_STREAM_SQL = RATING_LOG_FILTER_SQL
 
 
-def start_recent_ratings(events: DataFrame, out_dir: str, checkpoint: str,
-                         available_now: bool = False, capacity: int = 40, k: int = 20):
-    """Start the recent-ratings tracker; each batch's snapshots go to a versioned folder."""
-    snapshots = os.path.join(out_dir, "snapshots")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_batch(batch, snapshots, batch_id)
-
-    writer = (track_recent_ratings(events, capacity, k).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="2 seconds")
-    return writer.start()
-
-
-def current_recent_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each user's newest entries as of the last batch that touched the user."""
-    snaps = versioned.read_batches(spark, os.path.join(out_dir, "snapshots"), RECENT_OUTPUT)
-    return current_snapshots(snaps)
-
-
 def track_recent_ratings_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user recent-ratings queues (capacity 40) kept as streaming state; newest 20 shown."""

@@ -13,7 +13,7 @@ from reelrank.sources.streams import read_line_stream
 from reelrank.streaming.log_filter import rating_payloads, start_log_filter
 from reelrank.streaming.online import current_lists, start_online_recommendations
 from reelrank.streaming.upsert import _merge_batch, current_ratings, start_rating_upserts
-from reelrank.plans.streams import current_recent_ratings, start_recent_ratings
+from reelrank.streaming.recent_state import current_recent_ratings, start_recent_ratings
 
 
 def write_parts(df, folder, order_col, parts):
