@@ -35,8 +35,12 @@ LIST_SCHEMA = T.StructType([
 ])
 
 
+def _earliest_per_pair(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "item_id").agg(F.min("batch_id").alias("batch_id"))
+
+
 def _score_batch(ratings: DataFrame, vector_pairs: DataFrame, members: DataFrame, out_dir: str,
-                 n: int, min_sim: float):
+                 n: int, min_sim: float, compact_every: int):
     seen_root = os.path.join(out_dir, "seen")
     lists_root = os.path.join(out_dir, "lists")
     updated_root = os.path.join(out_dir, "updated")
@@ -62,6 +66,8 @@ def _score_batch(ratings: DataFrame, vector_pairs: DataFrame, members: DataFrame
             versioned.write_batch(lists.select("user_id", "rank", "item_id", "score"),
                                   lists_root, batch_id)
             versioned.write_batch(users, updated_root, batch_id)
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                versioned.compact(spark, seen_root, SEEN_SCHEMA, batch_id, _earliest_per_pair)
         finally:
             batch.unpersist()
     return process
@@ -71,7 +77,7 @@ def start_online_recommendations(lines: DataFrame, ratings: DataFrame, vector_pa
                                  members: DataFrame, out_dir: str, checkpoint: str,
                                  available_now: bool = False, interval: str = "2 seconds",
                                  capacity: int = 40, k: int = 20, n: int = 20,
-                                 min_sim: float = 0.7) -> StreamingQuery:
+                                 min_sim: float = 0.7, compact_every: int = 100) -> StreamingQuery:
     """Start the real-time job over a stream of log lines.
 
     ``vector_pairs`` and ``members`` are the similarity model
@@ -81,7 +87,8 @@ def start_online_recommendations(lines: DataFrame, ratings: DataFrame, vector_pa
     tracked = track_for_online(events, capacity=capacity, k=k)
     writer = (tracked.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_score_batch(ratings, vector_pairs, members, out_dir, n, min_sim)))
+              .foreachBatch(_score_batch(ratings, vector_pairs, members, out_dir, n, min_sim,
+                                         compact_every)))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
     return writer.start()

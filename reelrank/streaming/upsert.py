@@ -62,7 +62,13 @@ def merge_events(current: DataFrame, events: DataFrame) -> DataFrame:
         from_base.alias("from_base"))
 
 
-def _merge_batch(base: DataFrame, delta_root: str):
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    cols = [c for c in DELTA_SCHEMA.fieldNames() if c not in PAIR]
+    return (rows.groupBy(*PAIR).agg(F.max(F.struct("batch_id", *cols)).alias("_d"))
+            .select(*PAIR, *[F.col(f"_d.{c}").alias(c) for c in ["batch_id"] + cols]))
+
+
+def _merge_batch(base: DataFrame, delta_root: str, compact_every: int = 100):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = batch.select(*PAIR, "score", "ts", "seq").persist()
@@ -78,17 +84,19 @@ def _merge_batch(base: DataFrame, delta_root: str):
                       .withColumn("from_base", F.lit(True)))
             current = prior.unionByName(stored)
             versioned.write_batch(merge_events(current, events), delta_root, batch_id)
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                versioned.compact(spark, delta_root, DELTA_SCHEMA, batch_id, _latest_rows)
         finally:
             events.unpersist()
     return process
 
 
 def start_rating_upserts(events: DataFrame, base: DataFrame, out_dir: str, checkpoint: str,
-                         available_now: bool = False,
-                         interval: str = "2 seconds") -> StreamingQuery:
+                         available_now: bool = False, interval: str = "2 seconds",
+                         compact_every: int = 100) -> StreamingQuery:
     """Start merging a stream of rating events into ``base`` (the stored ratings)."""
     writer = (events.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(_merge_batch(base, os.path.join(out_dir, "deltas"))))
+              .foreachBatch(_merge_batch(base, os.path.join(out_dir, "deltas"), compact_every)))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
     return writer.start()

@@ -4,6 +4,11 @@ Batch ``b`` writes its rows to ``<root>/batch_id=b``, replacing whatever a
 previous attempt of the same batch wrote; readers take, per key, the rows of
 the latest batch that touched the key.  Nothing is ever deleted in place, so
 an executor or driver lost mid-batch leaves the previous versions intact.
+
+A long-running stream would otherwise read ever more small folders, so every
+few batches the folders are folded into ``<root>/_compacted/upto=b`` (a name
+Spark's file listing skips); readers then take the newest compaction plus the
+batches after it.  A compaction is itself an idempotent overwrite.
 """
 
 from __future__ import annotations
@@ -32,18 +37,62 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def _compactions(spark: SparkSession, root: str) -> list[int]:
+    location = os.path.join(root, "_compacted")
+    if not path_exists(spark, location):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and path_exists(
+                spark, os.path.join(location, name, "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
-                 before: int | None = None) -> DataFrame:
-    """All batches written under ``root`` (optionally only those before a batch id)."""
+                 before: int | None = None, compacted_below: int | None = None) -> DataFrame:
+    """The rows of every batch under ``root`` before ``before`` (all batches by default).
+
+    Reads the newest completed compaction below ``before`` (and below
+    ``compacted_below`` when given) and the batch folders after it; rows keep
+    the ``batch_id`` that wrote them.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)
+    limit = None if before is None else int(before)
+    usable = [c for c in _compactions(spark, root)
+              if (limit is None or c < limit)
+              and (compacted_below is None or c < int(compacted_below))]
     df = spark.read.schema(full).parquet(root)
-    if before is not None:
-        df = df.filter(F.col("batch_id") < F.lit(int(before)))
+    if limit is not None:
+        df = df.filter(F.col("batch_id") < F.lit(limit))
+    if usable:
+        base = spark.read.schema(full).parquet(
+            os.path.join(root, "_compacted", f"upto={usable[-1]}"))
+        df = base.unionByName(df.filter(F.col("batch_id") > F.lit(usable[-1])))
     return df
 
 
+def compact(spark: SparkSession, root: str, schema: T.StructType, upto: int,
+            reduce=None) -> None:
+    """Fold every batch up to ``upto`` into one compaction, optionally reduced.
+
+    ``reduce`` maps the rows (with ``batch_id``) to the rows worth keeping,
+    for example the latest row per key or distinct pairs; it must keep the
+    ``batch_id`` column.
+    """
+    # Never read the compaction being replaced: build only from older ones.
+    rows = read_batches(spark, root, schema, before=int(upto) + 1, compacted_below=int(upto))
+    if reduce is not None:
+        rows = reduce(rows)
+    rows.write.mode("overwrite").parquet(os.path.join(root, "_compacted", f"upto={int(upto)}"))
+
+
 def latest_per_key(versions: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the batch id of the latest version that touched it."""
     return versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))

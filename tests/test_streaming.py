@@ -136,3 +136,17 @@ def test_replayed_batch_changes_nothing(spark, sf_small, scratch_dir):
     merge(late, 1)
     assert as_set(current_ratings(spark, base, scratch_dir), cols) == once
     assert once == as_set(maintenance.upsert_ratings(base, events), cols)
+
+
+def test_compaction_keeps_results(spark, sf_small, scratch_dir):
+    events = spark.read.parquet(f"{sf_small}/rating_events.parquet")
+    base = spark.read.parquet(f"{sf_small}/ratings.parquet")
+    merge = _merge_batch(base, os.path.join(scratch_dir, "deltas"), compact_every=2)
+    parts = [events.filter(f"seq % 4 = {i}") for i in range(4)]
+    for batch_id, part in enumerate(parts):
+        merge(part, batch_id)
+    assert os.path.isdir(os.path.join(scratch_dir, "deltas", "_compacted", "upto=2"))
+    merge(parts[2], 2)
+    cols = ["user_id", "item_id", "score", "ts"]
+    assert as_set(current_ratings(spark, base, scratch_dir), cols) == \
+        as_set(maintenance.upsert_ratings(base, events), cols)
