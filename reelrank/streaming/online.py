@@ -54,8 +54,8 @@ def _score_batch(ratings: DataFrame, vector_pairs: DataFrame, members: DataFrame
             triggers = batch.filter(F.col("kind") == "trigger").select("user_id", "item_id")
             history = batch.filter(F.col("kind") == "history").select("user_id", "item_id", "score")
             users = triggers.select("user_id")
-            streamed = (versioned.read_batches(spark, seen_root, SEEN_SCHEMA)
-                        .filter(F.col("batch_id") <= F.lit(int(batch_id)))
+            streamed = (versioned.read_batches(spark, seen_root, SEEN_SCHEMA,
+                                               before=int(batch_id) + 1)
                         .select("user_id", "item_id"))
             seen = (ratings.select("user_id", "item_id").unionByName(streamed)
                     .join(users, "user_id", "left_semi"))
