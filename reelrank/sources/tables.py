@@ -46,18 +46,20 @@ def read_table(spark: SparkSession, location: str, schema: T.StructType | None =
 
 def write_table(df: DataFrame, location: str, fmt: str = "parquet",
                 cluster_by: Sequence[str] | None = None, num_files: int | None = None,
-                options: dict[str, str] | None = None) -> str:
+                options: dict[str, str] | None = None, mode: str = "overwrite") -> str:
     """Replace a stored table whole, with files ordered by ``cluster_by``.
 
     ``repartitionByRange`` samples the keys to cut balanced ranges, then each
     task sorts its range, so files are both key-ordered and key-disjoint.
+    The default mode replaces what is stored at ``location``; pass
+    ``mode="errorifexists"`` to refuse instead.
     """
     out = df
     if cluster_by:
         out = (out.repartitionByRange(num_files, *cluster_by) if num_files
                else out.repartitionByRange(*cluster_by))
         out = out.sortWithinPartitions(*cluster_by)
-    (out.write.mode("overwrite").format(fmt).options(**(options or {})).save(location))
+    out.write.mode(mode).format(fmt).options(**(options or {})).save(location)
     return location
 
 
