@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,22 +146,30 @@ def refresh_statistics(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes four tables under ``out_dir`` (a fresh folder under the shared
     checkpoint folder by default) and returns the per-genre top ``k`` lists
-    read back from storage.  The ratings scan is shared by the three
-    aggregates through one cached projection, so it is decoded once.
+    read back from storage.  The ratings are scanned once: a partial count
+    and score sum per (movie, month) is stored as the monthly table, and the
+    per-movie counts and averages are rolled up from it, so the large table
+    is never shuffled more than once.
     """
     out_dir = out_dir or scratch_location(spark, "statistics")
-    ratings = load(spark, data_dir, "ratings", ["user_id", "item_id", "score", "ts"])
+    ratings = load(spark, data_dir, "ratings", ["item_id", "score", "ts"])
     movies = load(spark, data_dir, "movies", ["item_id", "genres"])
 
-    counts = statistics.rating_counts(ratings)
-    monthly = statistics.monthly_rating_counts(ratings, ordered=False)
-    averages = statistics.average_ratings(ratings, ordered=False)
-    write_table(counts, os.path.join(out_dir, "rating_counts"), cluster_by=["item_id"])
-    write_table(monthly, os.path.join(out_dir, "monthly_rating_counts"),
-                cluster_by=["month", "item_id"])
-    avg_location = write_table(averages, os.path.join(out_dir, "average_ratings"),
-                               cluster_by=["item_id"])
+    from reelrank.functions.time import utc_month
+    monthly = (ratings.groupBy("item_id", utc_month("ts").alias("month"))
+               .agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("_score_sum"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    write_table(monthly.select("item_id", "month", "count"),
+                os.path.join(out_dir, "monthly_rating_counts"), cluster_by=["month", "item_id"])
+    per_movie = monthly.groupBy("item_id").agg(F.sum("count").alias("count"),
+                                              F.sum("_score_sum").alias("_score_sum"))
+    write_table(per_movie.select("item_id", "count"), os.path.join(out_dir, "rating_counts"),
+                cluster_by=["item_id"])
+    avg_location = write_table(
+        per_movie.select("item_id", (F.col("_score_sum") / F.col("count")).alias("score")),
+        os.path.join(out_dir, "average_ratings"), cluster_by=["item_id"])
     stored_avg = read_table(spark, avg_location)
+    monthly.unpersist()
 
     scored = ranking.movies_with_score(movies, stored_avg)
     exploded = ranking.explode_genres(scored, keep=["score"])
