@@ -79,8 +79,15 @@ def scratch_location(spark: SparkSession, name: str) -> str:
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
-    Used for small intermediate tables that several later branches read, so
-    they are neither recomputed per branch nor lost with an executor.
+    Used for intermediate tables that several later branches read, so they
+    are neither recomputed per branch nor lost with an executor.  A reliable
+    checkpoint writes its data in a second pass over the plan, so the rows
+    are held (memory, spilling to disk) for that pass and released after.
     """
+    from pyspark import StorageLevel
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
