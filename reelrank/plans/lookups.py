@@ -88,6 +88,27 @@ def username_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.assign_user_ids(names)
 
 
+USERNAME_IDS_SQL = """
+WITH names AS (
+  SELECT DISTINCT username FROM (SELECT username FROM signups UNION ALL SELECT username FROM users)
+),
+u AS (
+  SELECT username, flatten(list_transform(list_filter(string_split(username, ''), lambda c: c <> ''),
+      lambda c: CASE WHEN unicode(c) > 65535
+                     THEN [55296 + ((unicode(c) - 65536) // 1024), 56320 + ((unicode(c) - 65536) % 1024)]
+                     ELSE [unicode(c)] END)) AS units
+  FROM names
+),
+h AS (
+  SELECT username, list_reduce(list_prepend(CAST(0 AS BIGINT),
+                                            list_transform(units, lambda x: CAST(x AS BIGINT))),
+                               lambda acc, x: (acc * 31 + x) % 4294967296) AS h
+  FROM u
+)
+SELECT username, CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END AS user_id FROM h
+"""
+
+
 def movies_with_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue movies that have ratings, with their average score."""
     return joins.movies_with_average(load(spark, data_dir, "movies"),
