@@ -29,8 +29,9 @@ INDEX_SCHEMA = "shard long, sizes array<long>, bits binary, fingerprints binary,
 
 def line_key(line: Column) -> Column:
     """A line without blanks at its ends and with A-Z lower-cased."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), string.ascii_uppercase,
-                       string.ascii_lowercase)
+    trimmed = F.btrim(line, F.lit(BLANKS))
+    return F.when(F.octet_length(line) == F.char_length(line), F.lower(trimmed)).otherwise(
+        F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def line_hash(line: Column, min_chars: int) -> Column:
@@ -192,14 +193,16 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
     found = broadcast_if_small(found).select(F.col("text_key").alias("_text_key"),
                                              F.col("dropped").alias("_dropped"))
 
+    def hashed(line: Column) -> Column:
+        return F.struct(line.alias("line"), line_hash(line, min_chars).alias("hash"))
+
     def stays(line: Column) -> Column:
-        value = line_hash(line, min_chars)
-        known = F.coalesce(F.array_contains("_dropped", F.coalesce(value, F.lit(0))), F.lit(False))
-        return value.isNull() | ~(value.isin(frequent) | known)
+        known = F.coalesce(F.array_contains("_dropped", F.coalesce(line["hash"], F.lit(0))), F.lit(False))
+        return line["hash"].isNull() | ~(line["hash"].isin(frequent) | known)
 
     joined = docs.join(found, text_key == F.col("_text_key"), "left")
     kept = joined.withColumn("_lines", split_lines(F.col("text"))).withColumn(
-        "_kept", F.filter("_lines", stays))
+        "_kept", F.filter(F.transform("_lines", hashed), stays)["line"])
     return kept.select(
         *[F.array_join("_kept", "\n").alias("text") if name == "text" else F.col(f"`{name}`")
           for name in docs.columns if name not in ("n_lines", "n_dropped")],
