@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -27,8 +28,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + BLANK
                       r"|[" + BLANK + r"]+(?![^" + BLANK + r"])|[" + BLANK + r"]+")
 #: A space inside a run of white space: such texts cannot be cut at every space.
 BLANK_RUN = re.compile(r"\s (?:\s|$)")
-SLICE_CHARS = 1 << 22
-CACHED_WORDS = 500_000
+SLICE_CHARS = 1 << 21
+KNOWN_PIECES = 500_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -64,14 +65,12 @@ class Vocabulary:
             self.parts.setdefault(joined, pair)
             self.rank.setdefault(joined, rank)
         self.packed = {number: np.int32(number).tobytes() for number in self.tokens}
-        self.follows: dict[int, bool] = {}
+        self.follows: dict[int, dict[int, bool]] = defaultdict(dict)
+        self.known: dict[str, bytes] = {}
 
-    def may_follow(self, pair: int) -> bool:
-        """Whether merging would leave two tokens as they are side by side.
-
-        ``pair`` holds the left token's id in its upper half, the right one's below.
-        """
-        self.follows[pair] = answer = self._may_follow(pair >> 32, pair & 0xFFFFFFFF)
+    def may_follow(self, left: int, right: int) -> bool:
+        """Whether merging would leave two tokens as they are side by side."""
+        self.follows[left][right] = answer = self._may_follow(left, right)
         return answer
 
     def _may_follow(self, left: int, right: int) -> bool:
@@ -92,27 +91,30 @@ class Vocabulary:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Packed ids of distinct words, each trie node of their prefixes visited once."""
-        ids, tokens, follows, packed = self.ids, self.tokens, self.follows, self.packed
+        token_of, tokens, follows, packed = self.ids.get, self.tokens, self.follows, self.packed
         encoded = {}
-        path = [-1]
+        path, after = [-1], [{}]
         previous = b""
         for text in sorted(words):
             word = text.encode()
             size = len(word)
-            shared = min(len(previous), size)
-            while word[:shared] != previous[:shared]:
-                shared -= 1
-            del path[shared + 1:]
+            shared = 0
+            for a, b in zip(word, previous):
+                if a != b:
+                    break
+                shared += 1
+            del path[shared + 1:], after[shared + 1:]
             for end in range(shared + 1, size + 1):
-                token = ids.get(word[:end])
+                token = token_of(word[:end])
                 if token is None:
                     for start in range(end - 1, 0, -1):
-                        token = ids.get(word[start:end])
+                        token = token_of(word[start:end])
                         if token is not None:
-                            pair = path[start] << 32 | token
-                            if follows[pair] if pair in follows else self.may_follow(pair):
+                            fits = after[start].get(token)
+                            if fits or fits is None and self.may_follow(path[start], token):
                                 break
                 path.append(token)
+                after.append(follows[token])
             value, end = b"", size
             while end:
                 token = path[end]
@@ -133,14 +135,35 @@ class Vocabulary:
         return ([first] if first else []) + [" " + piece for piece in rest]
 
     def encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
-        """Packed 32-bit ids of pieces."""
-        plain = {piece for piece in pieces if piece[1:].isalpha() and (piece[0] == " " or piece.isalpha())}
-        split = {piece: SPLIT.findall(piece) for piece in pieces - plain - self.special.keys()}
-        words = self.encode_words(plain.union(*split.values()))
-        encoded = {piece: words[piece] for piece in plain}
-        encoded |= {piece: b"".join(map(words.__getitem__, parts)) for piece, parts in split.items()}
+        """Packed 32-bit ids of pieces, and of the words they hold."""
+        plain, split = set(), {}
+        for piece in pieces - self.special.keys():
+            if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+                plain.add(piece)
+            elif piece[-1] in ",." and piece[1:-1].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+                split[piece] = [piece[:-1], piece[-1]]
+            else:
+                split[piece] = SPLIT.findall(piece)
+        parts = {part for parts in split.values() for part in parts}
+        encoded = self.encode_words(plain | parts - self.known.keys())
+        encoded |= {part: self.known[part] for part in parts & self.known.keys()}
+        encoded |= {piece: b"".join(map(encoded.__getitem__, parts)) for piece, parts in split.items()}
         return encoded | {name: self.packed[self.special[name]] for name in pieces & self.special.keys()}
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of whole texts.
+
+        Pieces stay known for later texts; when there are too many, those that
+        the texts at hand do not use are forgotten.
+        """
+        cut = [self.pieces(text) for text in texts]
+        used = set().union(*cut)
+        new = used - self.known.keys()
+        if len(self.known) + len(new) > KNOWN_PIECES:
+            self.known = {piece: self.known[piece] for piece in used - new}
+        self.known.update(self.encode_pieces(new))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+
 
 @cache
 def vocabulary(definition: str) -> Vocabulary:
@@ -148,11 +171,12 @@ def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
-def _slices(texts: list[str | None]) -> Iterator[list[str]]:
+def _slices(column: pa.Array) -> Iterator[list[str]]:
+    """The column's texts, null as empty, in lists of bounded size."""
     part: list[str] = []
     size = 0
-    for text in texts:
-        part.append(text or "")
+    for text in column:
+        part.append(text.as_py() or "")
         size += len(part[-1])
         if size >= SLICE_CHARS:
             yield part
@@ -172,18 +196,10 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(definition)
-        known: dict[str, bytes] = {}
         for batch in batches:
             first = 0
-            for texts in _slices(batch.column("text").to_pylist()):
-                cut = [words.pieces(text) for text in texts]
-                new = set().union(*cut).difference(known)
-                if len(known) + len(new) > CACHED_WORDS:
-                    known.clear()
-                    new = set().union(*cut)
-                known.update(words.encode_pieces(new))
-                packed = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+            for texts in _slices(batch.column("text")):
+                packed = vocabulary(definition).encode(texts)
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 tokens = pa.ListArray.from_arrays(
                     pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -200,7 +216,8 @@ def decode(tokens: Column, definition: str) -> Column:
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
         named = vocabulary(definition).tokens.__getitem__
-        return pa.array([None if ids is None else b"".join(map(named, ids)).decode("utf-8", "replace")
-                         for ids in column.to_pylist()], pa.string())
+        return pa.array((None if ids is None else b"".join(map(named, ids)).decode("utf-8", "replace")
+                         for ids in (row.values and row.values.to_numpy().tolist() if row.is_valid
+                                     else None for row in column)), pa.string())
 
     return text(tokens)
