@@ -25,6 +25,7 @@ from reelrank.llm.storage import broadcast_if_small, stored
 BLOCK_SETS = 400
 BUCKET_SETS = 2000
 FILTER_BITS = 1 << 20
+FEW_GROUPS = 8
 
 
 def size_bands(percent: int) -> np.ndarray:
@@ -49,7 +50,15 @@ def partition_plan(last_size: np.ndarray, percent: int) -> tuple[np.ndarray, np.
 
 def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int,
                bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of every set and the number of the set each belongs to."""
+    """Signatures of every set and the number of the set each belongs to.
+
+    Two empty parts would be a signature that unrelated sets share.  Where a
+    group of three parts has only one filled, that part and each version of it
+    with one shingle left out are signatures instead; they meet wherever the
+    group's differences are at most one.  A group without any shingle is passed
+    over where there are ``FEW_GROUPS`` or more: it is one in thousands, and linked
+    sets that agree in no other group are rarer still.
+    """
     sizes = np.diff(bounds)
     own_band = np.searchsorted(bands, sizes)
     values, group_hash, part_hash = mix(hashes), hashes >> np.uint64(27), hashes
@@ -66,6 +75,7 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int,
                    + part_hash % np.repeat(width, sizes)).astype(np.int64))
         content = np.zeros(cells[-1], dtype=np.uint64)
         np.add.at(content, cell, values)
+        filled = np.bincount(cell, minlength=cells[-1])
         for count in np.unique(parts[groups > 0]):
             chosen = np.flatnonzero((parts == count) & (groups > 0))
             owner = np.repeat(chosen, groups[chosen])
@@ -74,9 +84,26 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int,
             first = cells[owner] + group * count
             salt = mix((band[owner] * (1 << 32) + group).astype(np.uint64))
             for number, (a, b) in enumerate(combinations(range(int(count)), 2)):
+                told = (count != 3) | (filled[first + a] + filled[first + b] > 0)
                 found.append(mix(mix(content[first + a] + salt + np.uint64(number))
-                                 + content[first + b]))
-                owners.append(owner)
+                                 + content[first + b])[told])
+                owners.append(owner[told])
+            if count == 3:
+                part = filled[first[:, None] + np.arange(3)]
+                lone = np.flatnonzero(part.max(axis=1) == part.sum(axis=1))
+                rest = first[lone] + part[lone].argmax(axis=1)
+                few = groups[owner] < FEW_GROUPS
+                told = few[lone] | (filled[rest] > 0)
+                found.append(mix(content[rest] ^ salt[lone])[told])
+                owners.append(owner[lone][told])
+                group_of = np.full(cells[-1], -1)
+                group_of[rest] = lone
+                member = np.flatnonzero(group_of[cell] >= 0)
+                lone = group_of[cell[member]]
+                told = few[lone] | (filled[cell[member]] > 1)
+                member, lone = member[told], lone[told]
+                found.append(mix((content[cell[member]] - values[member]) ^ salt[lone]))
+                owners.append(owner[lone])
     if not found:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     return np.concatenate(found), np.concatenate(owners)
@@ -128,10 +155,12 @@ def signature_edges(docs: DataFrame, width: int, percent: int) -> DataFrame:
             linked = ~fresh & (node != head)
             child, parent = star_forest(node[linked], head[linked])
             shared = int(fresh.sum())
+            together = np.argsort(node[fresh], kind="stable")  # repeats compress in the shuffle
+            found, node = found[fresh][together], node[fresh][together]
             alone = mix(child.astype(np.uint64) ^ mix(parent.astype(np.uint64)))
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate((found[fresh], alone)).astype(np.int64)),
-                pa.array(np.concatenate((node[fresh], child))),
+                pa.array(np.concatenate((found, alone)).astype(np.int64)),
+                pa.array(np.concatenate((node, child))),
                 pa.array(np.concatenate((np.zeros(shared, dtype=np.int64), parent)),
                          mask=np.arange(shared + len(parent)) < shared)],
                 ["signature", "node", "known_parent"])

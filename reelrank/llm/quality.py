@@ -21,7 +21,7 @@ from reelrank.llm.shingles import slices
 from reelrank.llm.storage import broadcast_if_small, stored
 
 ORDER = 5
-SHARD_ENTRIES = 4_000_000
+SHARD_ENTRIES = 2_000_000
 MIN_HELD_OUT = 50
 #: Shorter texts say too little to be rejected.
 MIN_BYTES = 40
@@ -165,12 +165,12 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
 
     def partial(shard: int) -> DataFrame:
         rows = model.where((F.col("order").isin(0, 1))
-                           | (F.pmod(before.bitwiseAND(255), F.lit(shards)) == shard)).toPandas()
-        table = {int(order): Lookup(part["gram"].to_numpy().astype(np.uint64), part["value"].to_numpy())
-                 for order, part in rows.groupby("order")}
-        empty = Lookup(np.zeros(0, dtype=np.uint64), np.zeros(0))
-        shared = docs.sparkSession.sparkContext.broadcast(
-            {order: table.get(order, empty) for order in range(1 - ORDER, ORDER + 1)})
+                           | (F.pmod(before.bitwiseAND(255), F.lit(shards)) == shard))
+        table = {}
+        for order in range(1 - ORDER, ORDER + 1):
+            part = rows.where(F.col("order") == order).select("gram", F.col("value").cast("float")).toPandas()
+            table[order] = Lookup(part["gram"].to_numpy(np.uint64), part["value"].to_numpy(np.float32))
+        shared = docs.sparkSession.sparkContext.broadcast(table)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
