@@ -26,6 +26,7 @@ BLOCK_SETS = 400
 BUCKET_SETS = 2000
 FILTER_BITS = 1 << 20
 FEW_GROUPS = 8
+COMBINED_SIGNATURES = 1_000_000
 
 
 def size_bands(percent: int) -> np.ndarray:
@@ -130,40 +131,45 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 def signature_edges(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges between sets that share a signature, enough to connect all that do.
 
-    A batch of documents links its own sets at once and sends each of its
-    signatures only once, so a signature that many documents share reaches the
-    shuffle as one row for each batch.
+    Documents are taken by the thousand: these link their own sets at once and
+    send each signature only once, so a signature that many documents share
+    reaches the shuffle as a few rows.
     """
     bands = size_bands(percent)
 
+    def combine(found: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(found)
+        found, node = found[order], node[order]
+        fresh = np.ones(len(found), dtype=bool)
+        fresh[1:] = found[1:] != found[:-1]
+        head = node[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
+        linked = ~fresh & (node != head)
+        child, parent = star_forest(node[linked], head[linked])
+        shared = int(fresh.sum())
+        together = np.argsort(node[fresh], kind="stable")  # repeats compress in the shuffle
+        found, node = found[fresh][together], node[fresh][together]
+        alone = mix(child.astype(np.uint64) ^ mix(parent.astype(np.uint64)))
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate((found, alone)).astype(np.int64)),
+            pa.array(np.concatenate((node, child))),
+            pa.array(np.concatenate((np.zeros(shared, dtype=np.int64), parent)),
+                     mask=np.arange(shared + len(parent)) < shared)],
+            ["signature", "node", "known_parent"])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed, nodes, count = [], [], 0
         for batch in batches:
-            signed, nodes = [], []
             for _, data, offsets in slices(batch.column("text")):
                 hashes, bounds = distinct_shingles(data, offsets, width)
                 found, owner = signatures(hashes, bounds, percent, bands)
                 signed.append(found)
                 nodes.append(set_ids(hashes, bounds)[owner].astype(np.int64))
-            if not signed:
-                continue
-            found, node = np.concatenate(signed), np.concatenate(nodes)
-            order = np.argsort(found)
-            found, node = found[order], node[order]
-            fresh = np.ones(len(found), dtype=bool)
-            fresh[1:] = found[1:] != found[:-1]
-            head = node[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
-            linked = ~fresh & (node != head)
-            child, parent = star_forest(node[linked], head[linked])
-            shared = int(fresh.sum())
-            together = np.argsort(node[fresh], kind="stable")  # repeats compress in the shuffle
-            found, node = found[fresh][together], node[fresh][together]
-            alone = mix(child.astype(np.uint64) ^ mix(parent.astype(np.uint64)))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate((found, alone)).astype(np.int64)),
-                pa.array(np.concatenate((node, child))),
-                pa.array(np.concatenate((np.zeros(shared, dtype=np.int64), parent)),
-                         mask=np.arange(shared + len(parent)) < shared)],
-                ["signature", "node", "known_parent"])
+                count += len(found)
+                if count >= COMBINED_SIGNATURES:
+                    yield combine(np.concatenate(signed), np.concatenate(nodes))
+                    signed, nodes, count = [], [], 0
+        if signed:
+            yield combine(np.concatenate(signed), np.concatenate(nodes))
 
     signed = docs.select("text").mapInArrow(sign, "signature long, node long, known_parent long")
     first = F.min("node").over(Window.partitionBy("signature"))

@@ -111,13 +111,14 @@ class Lookup:
     """Values by 64-bit key, found through an index of the keys' hashed top bits."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.shift = np.uint64(63 - max(1, len(keys)).bit_length())
+        self.shift = np.uint64(64 - max(1, len(keys)).bit_length())
         hashed = self._hash(keys)
         order = np.argsort(hashed)
         self.hashed = np.append(hashed[order], np.uint64(0xFFFFFFFFFFFFFFFF))
         self.values = np.append(values[order], np.nan).astype(np.float32)
         buckets = 1 << (64 - int(self.shift))
-        self.first = np.searchsorted(hashed[order] >> self.shift, np.arange(buckets, dtype=np.uint64))
+        self.first = np.searchsorted(
+            hashed[order] >> self.shift, np.arange(buckets, dtype=np.uint64)).astype(np.int32)
 
     @staticmethod
     def _hash(keys: np.ndarray) -> np.ndarray:

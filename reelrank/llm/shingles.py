@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SLICE_TEXTS = 1 << 10
 #: Distinct shingles are told apart by this many bits.
 SHINGLE_BITS = 54

@@ -28,8 +28,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + BLANK
                       r"|[" + BLANK + r"]+(?![^" + BLANK + r"])|[" + BLANK + r"]+")
 #: A space inside a run of white space: such texts cannot be cut at every space.
 BLANK_RUN = re.compile(r"\s (?:\s|$)")
-SLICE_CHARS = 1 << 21
-KNOWN_PIECES = 500_000
+SLICE_CHARS = 1 << 20
+KNOWN_PIECES = 400_000
 
 
 def byte_characters() -> dict[str, int]:
