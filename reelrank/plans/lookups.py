@@ -67,6 +67,23 @@ FROM k LEFT JOIN latest l USING (user_id, item_id)
 """
 
 
+def lookup_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request by a known user id, the account behind it with its preferences."""
+    requests = load(spark, data_dir, "requests", ["request_id", "user_id"]).where("user_id is not null")
+    return lookups.lookup_accounts(load(spark, data_dir, "users"), requests).select(
+        "request_id", "user_id", "found", "username", "is_first", "pref_genres")
+
+
+LOOKUP_ACCOUNTS_SQL = """
+WITH a AS (
+  SELECT user_id, username, is_first, pref_genres FROM users
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY username) = 1
+)
+SELECT r.request_id, r.user_id, a.user_id IS NOT NULL AS found, a.username, a.is_first, a.pref_genres
+FROM requests r LEFT JOIN a USING (user_id) WHERE r.user_id IS NOT NULL
+"""
+
+
 def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each signup, whether the username is taken and by which account."""
     signups = load(spark, data_dir, "signups", ["signup_id", "username"])

@@ -13,6 +13,34 @@ from reelrank.session import scratch_location
 from reelrank.sources.tables import load, read_table, write_search_documents, write_table
 
 
+def store_appended_tags(tags: DataFrame, documents: DataFrame, new_tags: DataFrame,
+                        out_dir: str | None = None) -> DataFrame:
+    """Store the tags table with the new rows and the search documents with the new tags.
+
+    Both are new versions beside the old ones, which stay readable throughout.
+    Returns the stored documents.
+    """
+    spark = tags.sparkSession
+    out_dir = out_dir or scratch_location(spark, "tags")
+    rows, updated = maintenance.append_tags(tags, documents, new_tags)
+    write_table(rows, os.path.join(out_dir, "tags"), cluster_by=["item_id"], mode="errorifexists")
+    return read_table(spark, write_table(updated, os.path.join(out_dir, "documents"),
+                                         cluster_by=["item_id"], mode="errorifexists"))
+
+
+def store_user_lists(lists: DataFrame, updates: DataFrame, users: DataFrame,
+                     location: str | None = None) -> DataFrame:
+    """Store a new version of the users' lists in which ``users`` have exactly their updates.
+
+    The version appears complete or not at all: Spark moves its files into place
+    when the last task has ended.  Returns the stored lists.
+    """
+    spark = lists.sparkSession
+    location = location or scratch_location(spark, "user-lists")
+    return read_table(spark, write_table(maintenance.replace_by_key(lists, updates, users), location,
+                                         cluster_by=["user_id", "item_id"], mode="errorifexists"))
+
+
 def record_rating_events(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The rate route in bulk: merge live ratings into the stored ratings table.

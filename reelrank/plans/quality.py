@@ -65,7 +65,7 @@ def genre_yearly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     year = F.year(F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int")))
     per_movie = (ratings.groupBy("item_id", year.alias("year"))
                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("score").alias("_s")))
-    genres = explode_genres(load(spark, data_dir, "movies", ["item_id", "genres"]))
+    genres = explode_genres(load(spark, data_dir, "movies", ["item_id", "genres"])).distinct()
     return (genres.join(per_movie, "item_id")
             .groupBy("genre", "year")
             .agg(F.sum("_n").alias("ratings"), (F.sum("_s") / F.sum("_n")).alias("mean_score"))
@@ -74,7 +74,7 @@ def genre_yearly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GENRE_YEARLY_RATINGS_SQL = """
 WITH g AS (
-  SELECT item_id, trim(unnest(string_split(lower(genres), '|')), ' ') AS genre FROM movies
+  SELECT DISTINCT item_id, trim(unnest(string_split(lower(genres), '|')), ' ') AS genre FROM movies
 )
 SELECT g.genre, CAST(year(make_date(1970, 1, 1) + CAST(floor(r.ts / 86400) AS INTEGER)) AS INTEGER) AS year,
        count(*) AS ratings, avg(r.score) AS mean_score

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators.realtime import RATING_MARKER, extract_rating_payload
@@ -20,7 +21,11 @@ def start_log_filter(lines: DataFrame, target: str, checkpoint: str, fmt: str =
     """Start the filter: a stateless map from the log stream to the payload stream.
 
     The checkpoint records source offsets and the sink's committed batches,
-    so a restarted query resumes after the last committed batch.
+    so a restarted query resumes after the last committed batch.  Kafka gets the
+    payload as the record's ``value``.
     """
-    return write_line_stream(rating_payloads(lines), target, checkpoint, fmt=fmt,
+    payloads = rating_payloads(lines)
+    if fmt == "kafka":
+        payloads = payloads.select(F.col("payload").alias("value"))
+    return write_line_stream(payloads, target, checkpoint, fmt=fmt,
                              options=options, available_now=available_now)
