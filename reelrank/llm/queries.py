@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import (decontamination, jaccard_join, line_dedup, passages, quality, secrets,
                           sharding, tokenizer, urls)
-from reelrank.llm.storage import read_documents
+from reelrank.llm.storage import read_documents, stored
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block",
              "org/fr/": "allow"}
@@ -83,6 +83,7 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
     encoded = tokenizer.encode(read_documents(spark, data_dir).select("doc_id", "text"), definition)
+    encoded = stored(encoded.drop("text"), "tokens")
     return encoded.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         _digest(F.array_join(F.col("tokens").cast("array<string>"), ",")).alias("ids_sha256"),
