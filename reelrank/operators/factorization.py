@@ -119,7 +119,7 @@ def _empty_topk() -> pd.DataFrame:
                          "score": pd.Series([], dtype="float64")})
 
 
-def _block_top_k(min_score: float | None):
+def _block_top_k(min_score: float | None, k: int):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         users = pdf[pdf["_side"] == 0]
         items = pdf[pdf["_side"] == 1]
@@ -129,12 +129,15 @@ def _block_top_k(min_score: float | None):
         v = np.vstack(items["features"].to_numpy()).astype(np.float64)
         uid = users["id"].to_numpy(dtype=np.int64)
         iid = items["id"].to_numpy(dtype=np.int64)
-        limits = users["_limit"].to_numpy(dtype=np.int64)
         scores = u @ v.T
         keep = (np.ones_like(scores, dtype=bool) if min_score is None
                 else scores > min_score)
+        by_id = np.argsort(iid)
+        for row, seen in enumerate(users["_seen"]):
+            if seen is not None:
+                keep[row, by_id[np.searchsorted(iid, seen, sorter=by_id)]] = False
         key = np.where(keep, np.round(scores, SCORE_DECIMALS), -np.inf)
-        width = int(min(limits.max(), key.shape[1]))
+        width = min(k, key.shape[1])
         if width <= 0:
             return _empty_topk()
         if width < key.shape[1]:
@@ -149,7 +152,7 @@ def _block_top_k(min_score: float | None):
                             "score": scores[rows, cols], "_r": key[rows, cols]})
         out = out.sort_values(["_row", "_r", "item_id"], ascending=[True, False, True])
         position = out.groupby("_row", sort=False).cumcount().to_numpy()
-        out = out[position < limits[out["_row"].to_numpy()]]
+        out = out[position < k]
         return out[["user_id", "item_id", "score"]]
     return score
 
@@ -168,21 +171,12 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int = 2
 
     Order: score rounded to 9 decimals descending, then item id.  With
     ``exclude`` (``user_id, item_id`` rows) those items are never
-    candidates: each user keeps ``k`` plus its number of excluded items per
-    block, which is exact, and the excluded ones are removed before the final
-    limit.  Returns ``user_id, rank, item_id, score``.
+    candidates: each block gets its users' excluded items among its own and
+    masks them, so a user who has seen most items still costs ``k`` rows a block.
+    Returns ``user_id, rank, item_id, score``.
     """
     users = user_factors.select("id", "features")
     items = item_factors.select("id", "features")
-    if exclude is not None:
-        known = items.select(F.col("id").alias("item_id"))
-        seen_counts = (exclude.select("user_id", "item_id").distinct()
-                       .join(known, "item_id", "left_semi")
-                       .groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")))
-        users = (users.join(seen_counts.withColumnRenamed("user_id", "id"), "id", "left")
-                 .withColumn("_limit", F.lit(k) + F.coalesce("_seen", F.lit(0))).drop("_seen"))
-    else:
-        users = users.withColumn("_limit", F.lit(k).cast("long"))
     n_users, n_items = users.count(), items.count()
     if block_size:
         ub = max(1, math.ceil(n_users / block_size))
@@ -194,13 +188,20 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int = 2
          .withColumn("_side", F.lit(0)))
     v = (items.withColumn("_ib", F.pmod(F.xxhash64("id"), F.lit(ib)).cast("int"))
          .withColumn("_ub", F.explode(F.sequence(F.lit(0), F.lit(ub - 1))))
-         .withColumn("_side", F.lit(1)).withColumn("_limit", F.lit(0).cast("long")))
-    cols = ["_ub", "_ib", "_side", "id", "features", "_limit"]
-    both = u.select(*cols).unionByName(v.select(*cols))
-    cands = both.groupBy("_ub", "_ib").applyInPandas(_block_top_k(min_score), schema=_TOPK_SCHEMA)
-    if exclude is not None:
-        cands = cands.join(exclude.select("user_id", "item_id"), ["user_id", "item_id"],
-                           "left_anti")
+         .withColumn("_side", F.lit(1)))
+    nothing = F.lit(None).cast("array<long>")
+    if exclude is None:
+        u = u.withColumn("_seen", nothing)
+    else:
+        item_id = F.col("item_id").cast(items.schema["id"].dataType)
+        seen = (exclude.select(F.col("user_id").alias("id"), item_id.alias("item_id"))
+                .join(items.select(F.col("id").alias("item_id")), "item_id", "left_semi")
+                .groupBy("id", F.pmod(F.xxhash64("item_id"), F.lit(ib)).cast("int").alias("_ib"))
+                .agg(F.collect_set(F.col("item_id").cast("long")).alias("_seen")))
+        u = u.join(seen, ["id", "_ib"], "left")
+    cols = ["_ub", "_ib", "_side", "id", "features", "_seen"]
+    both = u.select(*cols).unionByName(v.withColumn("_seen", nothing).select(*cols))
+    cands = both.groupBy("_ub", "_ib").applyInPandas(_block_top_k(min_score, k), schema=_TOPK_SCHEMA)
     ranked = top_k(cands, ["user_id"], [rank_key("score"), F.col("item_id")], k)
     return ranked.select("user_id", F.col("rank").cast("int"), "item_id", "score")
 
