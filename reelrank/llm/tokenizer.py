@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,7 @@ class Vocabulary:
             self.merges[pair] = joined
             self.parts.setdefault(joined, pair)
             self.rank.setdefault(joined, rank)
+        self.by_id = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.large_binary())
         self.packed = {number: np.int32(number).tobytes() for number in self.tokens}
         self.follows: dict[int, dict[int, bool]] = defaultdict(dict)
         self.known: dict[str, bytes] = {}
@@ -211,13 +213,27 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def join_tokens(column: pa.ListArray, tokens: pa.LargeBinaryArray) -> pa.Array:
+    """The text of each list of ids: the looked-up tokens already lie end to end in memory."""
+    joined = tokens.take(column.flatten())
+    ends = np.cumsum(np.concatenate(([0], pc.list_value_length(column).fill_null(0).to_numpy())))
+    places = np.frombuffer(joined.buffers()[1], dtype=np.int64)[joined.offset:][ends]
+    whole = pa.Array.from_buffers(pa.large_binary(), len(column),
+                                  [None, pa.py_buffer(places), joined.buffers()[2]])
+    try:
+        texts = whole.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array((value.as_py().decode("utf-8", "replace") for value in whole), pa.string())
+    return pc.if_else(column.is_valid(), texts, pa.scalar(None, pa.string()))
+
+
 def decode(tokens: Column, definition: str) -> Column:
-    """The text that token ids stand for; broken UTF-8 becomes replacement characters."""
+    """The text that token ids stand for; broken UTF-8 becomes replacement characters.
+
+    Null stays null.  An id between others that the vocabulary leaves out stands for nothing.
+    """
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
-        named = vocabulary(definition).tokens.__getitem__
-        return pa.array((None if ids is None else b"".join(map(named, ids)).decode("utf-8", "replace")
-                         for ids in (row.values and row.values.to_numpy().tolist() if row.is_valid
-                                     else None for row in column)), pa.string())
+        return join_tokens(column, vocabulary(definition).by_id)
 
     return text(tokens)
