@@ -16,6 +16,7 @@ from reelrank.operators import similarity
 from reelrank.session import scratch_location
 from reelrank.sources.streams import read_table_stream
 from reelrank.sources.tables import load
+from reelrank.sources.user_buckets import store_by_user
 from reelrank.streaming.log_filter import start_log_filter
 from reelrank.streaming.online import current_lists, start_online_recommendations
 from reelrank.streaming.recent_state import current_recent_ratings, start_recent_ratings
@@ -24,6 +25,8 @@ from reelrank.plans.realtime import (RATING_LOG_FILTER_SQL, RECENT_RATINGS_SQL,
                                      PARSE_RATING_EVENTS_SQL, online_recommendations_sql)
 from reelrank.plans.maintenance import RECORD_RATING_EVENTS_SQL
 
+RATING_BUCKETS = 256
+
 
 def _locations(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
     root = out_dir or scratch_location(spark, name)
@@ -61,10 +64,11 @@ def online_recommendation_stream(spark: SparkSession, data_dir: str,
     target, checkpoint = _locations(spark, "online", out_dir)
     movies = load(spark, data_dir, "movies", ["item_id", "genres"])
     pairs, members = similarity.content_vector_pairs(movies, None, 0.6)
-    ratings = load(spark, data_dir, "ratings", ["user_id", "item_id"])
+    ratings = store_by_user(load(spark, data_dir, "ratings", ["user_id", "item_id"]),
+                            os.path.join(target, "ratings_by_user"), RATING_BUCKETS)
     lines = read_table_stream(spark, data_dir, "log_lines", max_files_per_trigger)
     start_online_recommendations(lines, ratings, pairs, members, target, checkpoint,
-                                 available_now=True).awaitTermination()
+                                 available_now=True, rating_buckets=RATING_BUCKETS).awaitTermination()
     return current_lists(spark, target)
 
 
@@ -78,7 +82,9 @@ def stream_upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | Non
     target, checkpoint = _locations(spark, "upsert", out_dir)
     base = load(spark, data_dir, "ratings")
     events = read_table_stream(spark, data_dir, "rating_events", max_files_per_trigger)
-    start_rating_upserts(events, base, target, checkpoint, available_now=True).awaitTermination()
+    by_user = store_by_user(base, os.path.join(target, "ratings_by_user"), RATING_BUCKETS)
+    start_rating_upserts(events, by_user, target, checkpoint, available_now=True,
+                         rating_buckets=RATING_BUCKETS).awaitTermination()
     return current_ratings(spark, base, target)
 
 

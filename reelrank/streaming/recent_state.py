@@ -147,17 +147,20 @@ def track_for_online(events: DataFrame, capacity: int = 40, k: int = 20) -> Data
 
 def current_snapshots(snapshots: DataFrame, key: str = "user_id") -> DataFrame:
     """From per-batch snapshots, each key's rows of the latest batch that emitted it."""
-    latest = snapshots.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return snapshots.join(latest, [key, "batch_id"]).drop("batch_id")
+    return versioned.latest_rows(snapshots, [key]).drop("batch_id")
 
 
 def start_recent_ratings(events: DataFrame, out_dir: str, checkpoint: str,
-                         available_now: bool = False, capacity: int = 40, k: int = 20):
+                         available_now: bool = False, capacity: int = 40, k: int = 20,
+                         compact_every: int = 100):
     """Start the recent-ratings tracker; each batch's snapshots go to a versioned folder."""
     snapshots = os.path.join(out_dir, "snapshots")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         versioned.write_batch(batch, snapshots, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            versioned.compact(batch.sparkSession, snapshots, RECENT_OUTPUT, batch_id,
+                              lambda rows: versioned.latest_rows(rows, ["user_id"]))
 
     writer = (track_recent_ratings(events, capacity, k).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators.maintenance import collapse_ratings
+from reelrank.sources.user_buckets import ratings_of
 from reelrank.streaming import versioned
 
 DELTA_SCHEMA = T.StructType([
@@ -68,7 +69,8 @@ def _latest_rows(rows: DataFrame) -> DataFrame:
             .select(*PAIR, *[F.col(f"_d.{c}").alias(c) for c in ["batch_id"] + cols]))
 
 
-def _merge_batch(base: DataFrame, delta_root: str, compact_every: int = 100):
+def _merge_batch(base: DataFrame, delta_root: str, compact_every: int = 100,
+                 rating_buckets: int | None = None):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = batch.select(*PAIR, "score", "ts", "seq").persist()
@@ -77,7 +79,7 @@ def _merge_batch(base: DataFrame, delta_root: str, compact_every: int = 100):
             prior = _latest_deltas(
                 versioned.read_batches(spark, delta_root, DELTA_SCHEMA, before=batch_id)
                 .join(touched, PAIR, "left_semi"))
-            stored = (collapse_ratings(base.join(touched, PAIR, "left_semi"))
+            stored = (collapse_ratings(ratings_of(base, touched, rating_buckets).join(touched, PAIR, "left_semi"))
                       .join(prior.select(*PAIR), PAIR, "left_anti")
                       .withColumn("ev_ts", F.lit(None).cast("long"))
                       .withColumn("ev_seq", F.lit(None).cast("long"))
@@ -93,10 +95,16 @@ def _merge_batch(base: DataFrame, delta_root: str, compact_every: int = 100):
 
 def start_rating_upserts(events: DataFrame, base: DataFrame, out_dir: str, checkpoint: str,
                          available_now: bool = False, interval: str = "2 seconds",
-                         compact_every: int = 100) -> StreamingQuery:
-    """Start merging a stream of rating events into ``base`` (the stored ratings)."""
+                         compact_every: int = 100,
+                         rating_buckets: int | None = None) -> StreamingQuery:
+    """Start merging a stream of rating events into ``base`` (the stored ratings).
+
+    Give ``rating_buckets`` where ``base`` comes from ``user_buckets.store_by_user``:
+    a micro-batch then reads only the folders of its users.
+    """
     writer = (events.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(_merge_batch(base, os.path.join(out_dir, "deltas"), compact_every)))
+              .foreachBatch(_merge_batch(base, os.path.join(out_dir, "deltas"), compact_every,
+                                         rating_buckets)))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
     return writer.start()

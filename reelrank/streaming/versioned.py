@@ -13,7 +13,9 @@ batches after it.  A compaction is itself an idempotent overwrite.
 
 from __future__ import annotations
 
+import math
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,20 +39,23 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def _compactions(spark: SparkSession, root: str) -> list[int]:
-    location = os.path.join(root, "_compacted")
+def _numbered(spark: SparkSession, location: str, prefix: str) -> list[int]:
+    """Numbers of the folders named ``prefix`` and a number, in order; none are opened."""
     if not path_exists(spark, location):
         return []
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and path_exists(
-                spark, os.path.join(location, name, "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+
+def _newest_compaction(spark: SparkSession, root: str, below: float) -> int | None:
+    location = os.path.join(root, "_compacted")
+    for upto in reversed(_numbered(spark, location, "upto=")):
+        if upto < below and path_exists(spark, os.path.join(location, f"upto={upto}", "_SUCCESS")):
+            return upto
+    return None
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
@@ -58,41 +63,43 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     """The rows of every batch under ``root`` before ``before`` (all batches by default).
 
     Reads the newest completed compaction below ``before`` (and below
-    ``compacted_below`` when given) and the batch folders after it; rows keep
-    the ``batch_id`` that wrote them.
+    ``compacted_below`` when given) and the batch folders after it, without
+    opening older ones; rows keep the ``batch_id`` that wrote them.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], full)
-    limit = None if before is None else int(before)
-    usable = [c for c in _compactions(spark, root)
-              if (limit is None or c < limit)
-              and (compacted_below is None or c < int(compacted_below))]
-    df = spark.read.schema(full).parquet(root)
-    if limit is not None:
-        df = df.filter(F.col("batch_id") < F.lit(limit))
-    if usable:
-        base = spark.read.schema(full).parquet(
-            os.path.join(root, "_compacted", f"upto={usable[-1]}"))
-        df = base.unionByName(df.filter(F.col("batch_id") > F.lit(usable[-1])))
-    return df
+    limit = math.inf if before is None else int(before)
+    newest = _newest_compaction(
+        spark, root, limit if compacted_below is None else min(limit, int(compacted_below)))
+    parts = []
+    if newest is not None:
+        parts.append(spark.read.schema(full).parquet(os.path.join(root, "_compacted", f"upto={newest}")))
+    later = [batch_path(root, number) for number in _numbered(spark, root, "batch_id=")
+             if number < limit and (newest is None or number > newest)]
+    if later:
+        parts.append(spark.read.schema(full).option("basePath", root).parquet(*later))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], full)
 
 
 def compact(spark: SparkSession, root: str, schema: T.StructType, upto: int,
-            reduce=None) -> None:
+            shrink=None) -> None:
     """Fold every batch up to ``upto`` into one compaction, optionally reduced.
 
-    ``reduce`` maps the rows (with ``batch_id``) to the rows worth keeping,
+    ``shrink`` maps the rows (with ``batch_id``) to the rows worth keeping,
     for example the latest row per key or distinct pairs; it must keep the
     ``batch_id`` column.
     """
     # Never read the compaction being replaced: build only from older ones.
     rows = read_batches(spark, root, schema, before=int(upto) + 1, compacted_below=int(upto))
-    if reduce is not None:
-        rows = reduce(rows)
+    if shrink is not None:
+        rows = shrink(rows)
     rows.write.mode("overwrite").parquet(os.path.join(root, "_compacted", f"upto={int(upto)}"))
 
 
 def latest_per_key(versions: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the batch id of the latest version that touched it."""
     return versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+
+
+def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the rows of the latest batch that holds it."""
+    return rows.join(latest_per_key(rows, keys), [*keys, "batch_id"])

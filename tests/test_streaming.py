@@ -11,7 +11,10 @@ from reelrank.operators import maintenance, realtime, similarity
 from reelrank.operators.ranking import recent_ratings
 from reelrank.sources.streams import read_line_stream
 from reelrank.streaming.log_filter import rating_payloads, start_log_filter
-from reelrank.streaming.online import current_lists, start_online_recommendations
+from reelrank.sources.user_buckets import ratings_of, store_by_user
+from reelrank.streaming import versioned
+from reelrank.streaming.online import (LIST_SCHEMA, UPDATED_SCHEMA, _compact_lists, current_lists,
+                                       start_online_recommendations)
 from reelrank.streaming.upsert import _merge_batch, current_ratings, start_rating_upserts
 from reelrank.streaming.recent_state import current_recent_ratings, start_recent_ratings
 
@@ -124,6 +127,36 @@ def test_upsert_stream_equals_batch(spark, sf_small, scratch_dir):
     assert as_set(current_ratings(spark, base, out), cols) == as_set(want, cols)
 
 
+def test_a_micro_batch_reads_only_its_users_ratings(spark, sf_small, scratch_dir):
+    base = spark.read.parquet(f"{sf_small}/ratings.parquet")
+    stored = store_by_user(base, os.path.join(scratch_dir, "by_user"), 16)
+    users = base.select("user_id").distinct().orderBy("user_id").limit(2)
+    found = ratings_of(stored, users, 16)
+    assert len(found.inputFiles()) > 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [user_bucket" in plan.replace("isnotnull(user_bucket", "user_bucket")
+    wanted = base.join(users, "user_id", "left_semi")
+    assert as_set(found.join(users, "user_id", "left_semi"), base.columns) == as_set(wanted, base.columns)
+    assert found.count() < base.count() / 2
+
+
+def test_compacted_lists_equal_all_versions(spark, scratch_dir):
+    # Made-up list versions: user 1 is replaced, user 2 emptied, user 3 new after the compaction.
+    versions = [([(1, 1, 10, 0.5), (2, 1, 11, 0.4)], [1, 2]), ([(1, 1, 12, 0.9)], [1, 2]),
+                ([(3, 1, 13, 0.7)], [3])]
+    for batch_id, (rows, users) in enumerate(versions):
+        versioned.write_batch(spark.createDataFrame(rows, LIST_SCHEMA), f"{scratch_dir}/lists", batch_id)
+        versioned.write_batch(spark.createDataFrame([(u,) for u in users], UPDATED_SCHEMA),
+                              f"{scratch_dir}/updated", batch_id)
+    cols = ["user_id", "rank", "item_id", "score"]
+    want = [(1, 1, 12, 0.9), (3, 1, 13, 0.7)]
+    assert as_set(current_lists(spark, scratch_dir), cols) == want
+    _compact_lists(spark, scratch_dir, 1)
+    assert as_set(current_lists(spark, scratch_dir), cols) == want
+    read = versioned.read_batches(spark, f"{scratch_dir}/lists", LIST_SCHEMA).inputFiles()
+    assert not any("/batch_id=0/" in name or "/batch_id=1/" in name for name in read)
+
+
 def test_replayed_batch_changes_nothing(spark, sf_small, scratch_dir):
     events = spark.read.parquet(f"{sf_small}/rating_events.parquet")
     base = spark.read.parquet(f"{sf_small}/ratings.parquet")
