@@ -30,7 +30,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + BLANK
 #: A space inside a run of white space: such texts cannot be cut at every space.
 BLANK_RUN = re.compile(r"\s (?:\s|$)")
 SLICE_CHARS = 1 << 20
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 200_000
 
 
 def byte_characters() -> dict[str, int]:
