@@ -10,6 +10,7 @@ import string
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.llm import (components, decontamination, fingerprints, jaccard_join, line_dedup,
@@ -242,3 +243,11 @@ def test_fingerprints_estimate_containment_and_merge(spark):
     rows = prints.collect()
     joined = fingerprints.merge(fingerprints.unpack(rows[1].a), fingerprints.unpack(rows[1].b))
     assert fingerprints.containment(joined, fingerprints.unpack(rows[0].a)) > 0.97
+
+
+def test_joined_tokens_keep_nulls_and_replace_broken_text():
+    tokens = pa.array([b"caf", b"\xc3", b"\xa9", None, b" x"], pa.large_binary())
+    ids = pa.array([[4], [0, 1, 2, 4], None, [], [1, 0], [3, 0]], pa.list_(pa.int32()))
+    assert tokenizer.join_tokens(ids, tokens).to_pylist() == [" x", "café x", None, "", "�caf", "caf"]
+    assert tokenizer.join_tokens(ids.slice(1, 3), tokens).to_pylist() == ["café x", None, ""]
+    assert tokenizer.join_tokens(ids.slice(0, 0), tokens).to_pylist() == []
