@@ -155,6 +155,26 @@ def test_passages_link_copies_near_copies_and_shared_parts(spark, no_docs):
     assert passages.find_passages(no_docs).count() == 0
 
 
+def test_passages_are_found_among_common_phrases(spark):
+    # All texts are made up: mostly phrases from a small stock, so that many texts share short runs.
+    rng = random.Random(11)
+    stock = [sentence(rng, 9) for _ in range(60)]
+
+    def prose(words):
+        text = []
+        while len(text) < words:
+            text += rng.choice(stock).split(" ") if rng.random() < 0.5 else sentence(rng, 5).split(" ")
+        return " ".join(text[:words])
+
+    texts = [prose(120) for _ in range(600)]
+    for n in range(0, 400, 2):
+        passage = prose(52)
+        texts[n], texts[n + 1] = f"{prose(40)} {passage} {prose(40)}", f"{prose(60)} {passage} {prose(20)}"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {row.doc_id for row in passages.find_passages(docs).collect()}
+    assert set(range(400)) <= found
+
+
 def test_tokens_round_trip_and_equal_the_library(docs, no_docs, rows):
     library = pytest.importorskip("tokenizers")
     path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
