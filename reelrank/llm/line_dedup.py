@@ -117,14 +117,18 @@ def indexed_counts(keys: np.ndarray, row: pd.Series) -> np.ndarray:
     return np.where(known, counts[place].astype(np.int64), 0)
 
 
-def count_lines(docs: DataFrame, min_chars: int, count_copies: bool) -> DataFrame:
-    """Number of documents, or of different texts, that hold each line hash."""
+def count_lines(docs: DataFrame, min_chars: int, groups: DataFrame | None = None) -> DataFrame:
+    """Number of documents, or of groups of them, that hold each line hash."""
     hashes = F.array_distinct(F.transform(split_lines(F.col("text")),
                                           lambda line: line_hash(line, min_chars)))
-    lines = docs.select(F.xxhash64("text").alias("text_key"), F.explode(hashes).alias("line"))
-    lines = lines.where(F.col("line").isNotNull())
-    if not count_copies:
-        lines = lines.distinct()
+    if groups is None:
+        lines = docs.select(F.explode(hashes).alias("line")).where(F.col("line").isNotNull())
+    else:
+        texts = docs.select(F.xxhash64("text").alias("text_key"), hashes.alias("lines"))
+        named = texts.join(broadcast_if_small(groups), "text_key", "left")
+        lines = (named.select(F.coalesce("group_id", "text_key").alias("group"),
+                              F.explode("lines").alias("line"))
+                 .where(F.col("line").isNotNull()).distinct())
     return lines.groupBy("line").agg(F.count("*").alias("documents"))
 
 
@@ -162,21 +166,22 @@ def probe(lines: DataFrame, counts: DataFrame, index: DataFrame, shards: int,
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1,
-                        count_copies: bool = True) -> DataFrame:
+                        groups: DataFrame | None = None) -> DataFrame:
     """Remove every line whose key occurs in at least ``min_documents`` documents.
 
     Takes ``docs(text, ...)`` and returns all its columns with ``text`` rebuilt
     from the kept lines, plus ``n_lines`` and ``n_dropped``.  Lines compare
     without blanks at their ends and with A-Z lower-cased; keys shorter than
     ``min_chars`` always stay.  A null or empty text is one empty line and comes
-    back empty.  With ``count_copies=False`` equal texts count as one document,
-    so that a document's copies alone do not remove its lines.
+    back empty.  With ``groups(text_key, group_id)``, one row for each text hash, the
+    texts of a group count as one document, as do equal texts without a group; so a
+    document's copies alone do not remove its lines.
 
     Lines with more than a thousandth of all occurrences, of which there can be
     at most a thousand, are settled without a lookup; so no shard meets a line
     that a large part of the documents hold.
     """
-    counts = stored(count_lines(docs, min_chars, count_copies), "line-counts")
+    counts = stored(count_lines(docs, min_chars, groups), "line-counts")
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("documents"), F.lit(0))).first()
     heavy = counts.where(F.col("documents") > total / FREQUENT_SHARE).collect()
     settled = [row["line"] for row in heavy]

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from reelrank.llm import (components, decontamination, fingerprints, jaccard_join, line_dedup,
                           passages, quality, secrets, sharding, tokenizer, urls)
 
@@ -80,6 +81,19 @@ def test_repeated_lines_go_and_other_columns_stay(docs, no_docs, rows):
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_one_whole_document_stays_of_many_near_copies(spark):
+    rng = random.Random(12)
+    lines = [sentence(rng, 12) for _ in range(30)]
+    texts = ["\n".join([*lines[:n], sentence(rng, 12), *lines[n + 1:]]) for n in range(14)]
+    texts += [f"{sentence(rng, 40)}\nread more" for _ in range(12)]
+    docs = spark.createDataFrame([(n, text, 0) for n, text in enumerate(texts)],
+                                 "doc_id long, text string, n_chars long").repartition(3)
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    kept = {row.doc_id: row.text for row in
+            corpus_pipeline.keep_one_of_each_group(spark, cleaned, "").collect()}
+    assert kept == {0: texts[0]} | {n: texts[n].removesuffix("\nread more") for n in range(14, 26)}
+
+
 def test_perfect_hash_gives_every_key_its_own_place():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64)
     places = line_dedup.PerfectHash.build(keys).places(keys)
