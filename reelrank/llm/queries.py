@@ -72,7 +72,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL by the site rules, or by a model trained on them."""
+    """Allow or block every page's URL by the site rules, or by a model where none fits."""
     return urls.judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES)
 
 

@@ -1,7 +1,7 @@
 """Judge URLs by rules and, where none fits, by a model of their characters.
 
 The model is a logistic regression on hashed character n-grams of host and
-path, trained from a small table of labelled URLs.
+path, trained from the labelled URLs in ``url_labels``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.url_labels import labelled_urls
+
 LABELLED_ROWS = 20_000
 FEATURES = 1 << 15
 NGRAM_SIZES = (2, 3, 4)
@@ -80,13 +82,14 @@ def judge(pages: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
-    """Verdicts for ``pages(page_id, url, ...)``; the rules' own rulings train the model.
+    """Verdicts for ``pages(page_id, url, ...)``: the rules', or the model's where none fits.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.  A null URL, or one
     without ``://``, has an empty host and path and is left to the model.
     """
     placed = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     ruled = with_rules(placed, rules)
-    labelled = ruled.where("ruling is not null").select("host", "path", F.col("ruling").alias("verdict"))
+    labelled = pages.sparkSession.createDataFrame(
+        labelled_urls(), "host string, path string, verdict string")
     return judge(ruled, labelled).select(
         "page_id", "host", "path", "rule", F.coalesce("ruling", "predicted").alias("verdict"))

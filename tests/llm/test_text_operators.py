@@ -240,6 +240,28 @@ def test_url_model_learns_from_labelled_urls(spark):
     assert {row.predicted for row in urls.judge(placed, labelled.limit(0)).collect()} == {"allow"}
 
 
+def test_urls_without_a_rule_are_judged_by_their_words(spark):
+    # Hosts are made up for this test; none is among the labelled ones.
+    unwanted = ["royal-casino-777", "pokerstars-bonus", "buy-viagra-now", "pills4less", "livesexcams",
+                "megaslots", "sports-betting-tips", "payday-loans-fast", "xxx-adult-videos", "roulette-royale"]
+    ordinary = ["townlibrary", "history-of-art", "weatherwatch", "schoolgarden", "museum-friends", "ththed",
+                "mountain-travel", "python-notes", "river-recipes", "chess-stories"]
+    names = [(host, kind) for kind, hosts in (("block", unwanted), ("allow", ordinary)) for host in hosts]
+    labelled = {host for host, _, _ in urls.labelled_urls()}
+    pages, expected = [], []
+    for name, kind in names:
+        for end in ("com/en/12", "org/de/7.html", "example.com/fr/3/", "example.org/es/9"):
+            assert f"{name}.{end.split('/')[0]}" not in labelled
+            pages.append((len(pages), f"https://{name}.{end}"))
+            expected.append(kind)
+    judged = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"),
+                             {"net/": "block", "shop.net/en/": "allow"}).collect()
+    assert all(row.rule is None for row in judged)
+    right = {kind: np.mean([row.verdict == kind for row in judged if expected[row.page_id] == kind])
+             for kind in ("block", "allow")}
+    assert min(right.values()) >= 0.9, right
+
+
 def test_quality_rejects_noise_and_keeps_held_out_prose(spark, no_docs):
     rng = random.Random(8)
     good = [" ".join(rng.choice("the old river runs slowly past green fields and quiet houses".split())
