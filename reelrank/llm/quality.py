@@ -194,13 +194,11 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
         F.first("bytes").alias("bytes"))
 
 
-def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.99,
-          margin: float = 1.3) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.99) -> DataFrame:
     """Keep or reject documents by perplexity under the text labelled as good.
 
     Takes ``docs(doc_id, text, lang, ...)`` and ``labels(doc_id, quality, ...)``.  A
-    language's limit is ``margin`` times the ``quantile`` of the perplexity of its
-    held-out documents: a tenth of the trusted ones, on which the model is not
+    language's limit is the ``quantile`` of the perplexity of its held-out documents: a tenth of the trusted ones, on which the model is not
     trained.  Languages with fewer than ``MIN_HELD_OUT`` of them, and a null
     language, use the limit of all.  Returns one row per document row: ``doc_id``,
     ``lang``, ``text_key``, ``perplexity``, ``max_perplexity`` and ``keep``.  Null and
@@ -217,7 +215,7 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.99,
     good = rated.join(broadcast_if_small(trusted.where("held_out")), "doc_id", "left_semi")
 
     def limit() -> Column:
-        return (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("max_perplexity")
+        return F.percentile_approx("perplexity", quantile, 10_000).alias("max_perplexity")
 
     by_language = good.groupBy("lang").agg(limit(), F.count("*").alias("held_out")).where(
         (F.col("held_out") >= MIN_HELD_OUT) & F.col("lang").isNotNull()).drop("held_out")

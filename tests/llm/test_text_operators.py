@@ -270,7 +270,9 @@ def test_quality_rejects_noise_and_keeps_held_out_prose(spark, no_docs):
     docs = spark.createDataFrame([(n, text, "en") for n, text in enumerate([*good, *noise, None, "", "ok"])],
                                  "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(n, 1) for n in range(120)], "doc_id long, quality int")
-    kept = {row.doc_id: row.keep for row in quality.judge(docs, labels).collect()}
+    judged = quality.judge(docs, labels).collect()
+    kept = {row.doc_id: row.keep for row in judged}
+    assert judged[0].max_perplexity <= max(row.perplexity for row in judged if row.doc_id < 120)
     assert not any(kept[n] for n in range(200, 220)) and all(kept[n] for n in (220, 221, 222))
     assert np.mean([kept[n] for n in range(120, 200)]) > 0.95
     assert all(row.keep for row in quality.judge(docs, labels.limit(0)).collect())
