@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (decontamination, jaccard_join, line_dedup, passages, quality, secrets,
-                          sharding, tokenizer, urls)
+                          sharding, simhash, tokenizer, urls)
 from reelrank.llm.storage import read_documents, stored
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block",
@@ -99,3 +99,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under trusted text, its language's limit and the verdict."""
     return quality.judge(read_documents(spark, data_dir),
                          spark.read.parquet(f"{data_dir}/labels.parquet")).drop("text_key")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprints over four-word shingles, and groups of documents within four bits."""
+    linked = simhash.link_documents(read_documents(spark, data_dir), width=4, radius=4)
+    return linked.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         "component_id")
