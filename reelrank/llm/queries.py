@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import (decontamination, jaccard_join, line_dedup, passages, quality, secrets,
+from reelrank.llm import (alignment, decontamination, jaccard_join, line_dedup, passages, quality, secrets,
                           sharding, simhash, tokenizer, urls)
 from reelrank.llm.storage import read_documents, stored
 
@@ -106,3 +106,19 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = simhash.link_documents(read_documents(spark, data_dir), width=4, radius=4)
     return linked.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are.
+
+    The vocabularies are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder
+    ``TOKENIZER_DIR`` names.
+    """
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    aligned = alignment.align(read_documents(spark, data_dir), (folder / "byte_bpe_50k.json").read_text(),
+                              (folder / "piece_bpe_32k.model").read_bytes())
+    digest = F.when(F.col("n_a") > 0, _digest(F.col("groups"))).otherwise("")
+    aligned = stored(aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups",
+                                    digest.alias("groups_sha256"), "pairs"), "aligned")
+    return alignment.score_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best",
+                                                 "count_sum", "groups_sha256")
