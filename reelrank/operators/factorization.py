@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.ranking import SCORE_DECIMALS, rank_key, top_k
+from reelrank.session import materialize
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -104,6 +105,54 @@ def split_ratings(ratings: DataFrame, weights: Sequence[float] = (0.8, 0.2), see
     return ratings.withColumn("side", side)
 
 
+# ------------------------------------------------------------ fold-in
+
+_FOLDED_SCHEMA = "id long, features array<double>, gram array<double>, target array<double>, n long"
+
+
+def _solve(gram: np.ndarray, target: np.ndarray, n: int, reg: float) -> np.ndarray:
+    return np.linalg.solve(gram + reg * n * np.eye(len(target)), target)
+
+
+def fold_in_users(ratings: DataFrame, item_factors: DataFrame, reg: float = 0.1,
+                  slice_rows: int = 10_000) -> DataFrame:
+    """Fit only the users' factors to fixed item factors: ``id, features`` for each user.
+
+    ``ratings`` has one ``user_id, item_id, score`` row per pair; items without factors are
+    ignored, and so are users left without any.  A user's vector ``u`` minimises the sum of
+    ``(score - u.v)**2`` plus ``reg * n * |u|**2`` over the user's ``n`` items, as one
+    half-step of the training does.  The ratings of a user with more than ``slice_rows`` are
+    spread over tasks, which return their share of the normal equations.
+    """
+    known = ratings.join(item_factors.select(F.col("id").alias("item_id"), "features"), "item_id")
+    sizes = ratings.join(item_factors.select(F.col("id").alias("item_id")), "item_id", "left_semi").groupBy(
+        "user_id").agg(F.count("*").alias("n"))
+    slices = F.ceil(F.col("n") / slice_rows)
+    dealt = known.join(sizes, "user_id").select(
+        "user_id", "score", "features", "n", F.pmod(F.xxhash64("item_id"), slices).alias("slice"))
+    tasks = max(1, ratings.count() // slice_rows)
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for (user, _), part in group.groupby(["user_id", "slice"]):
+            vectors, n = np.vstack(part["features"].to_numpy()), int(part["n"].iat[0])
+            gram, target = vectors.T @ vectors, vectors.T @ part["score"].to_numpy()
+            rows.append((user, _solve(gram, target, n, reg), None, None, n) if n <= slice_rows
+                        else (user, None, gram.ravel(), target, n))
+        return pd.DataFrame(rows, columns=["id", "features", "gram", "target", "n"])
+
+    def finish(group: pd.DataFrame) -> pd.DataFrame:
+        target = group["target"].sum()
+        gram = group["gram"].sum().reshape(len(target), len(target))
+        return pd.DataFrame({"id": group["id"].iloc[:1],
+                             "features": [_solve(gram, target, int(group["n"].iat[0]), reg)]})
+
+    fitted = materialize(dealt.groupBy(F.pmod(F.xxhash64("user_id", "slice"), F.lit(tasks)))
+                         .applyInPandas(fit, _FOLDED_SCHEMA))
+    shared = fitted.where("features is null").groupBy("id").applyInPandas(finish, "id long, features array<double>")
+    return fitted.where("features is not null").select("id", "features").unionByName(shared)
+
+
 # ------------------------------------------------------------ blocked top-k
 
 _TOPK_SCHEMA = T.StructType([

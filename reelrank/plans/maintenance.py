@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import joins, maintenance, realtime
 from reelrank.schemas import USERS
 from reelrank.session import scratch_location
+from reelrank.sources import releases
 from reelrank.sources.tables import load, read_table, write_search_documents, write_table
 
 
@@ -28,17 +29,24 @@ def store_appended_tags(tags: DataFrame, documents: DataFrame, new_tags: DataFra
                                          cluster_by=["item_id"], mode="errorifexists"))
 
 
-def store_user_lists(lists: DataFrame, updates: DataFrame, users: DataFrame,
-                     location: str | None = None) -> DataFrame:
-    """Store a new version of the users' lists in which ``users`` have exactly their updates.
+def publish_user_lists(lists: DataFrame, root: str) -> None:
+    """Publish the users' lists under ``root`` as a whole."""
+    releases.publish(lists.sparkSession, root,
+                     {"user_lists": releases.write_whole(lists, root, "user_lists", ["user_id"])})
 
-    The version appears complete or not at all: Spark moves its files into place
-    when the last task has ended.  Returns the stored lists.
+
+def replace_user_lists(updates: DataFrame, users: DataFrame, root: str) -> DataFrame:
+    """Give ``users`` exactly their updates in the lists published under ``root``; returns all lists.
+
+    Only the buckets of these users are written.  Readers see the old lists until all
+    new ones are there, and then the new ones.
     """
-    spark = lists.sparkSession
-    location = location or scratch_location(spark, "user-lists")
-    return read_table(spark, write_table(maintenance.replace_by_key(lists, updates, users), location,
-                                         cluster_by=["user_id", "item_id"], mode="errorifexists"))
+    spark = updates.sparkSession
+    stored = releases.current_release(spark, root)["user_lists"]
+    changed = releases.write_changed(spark, root, "user_lists", stored, users,
+                                     lambda rows: maintenance.replace_by_key(rows, updates, users))
+    releases.publish(spark, root, {"user_lists": changed})
+    return releases.read_current(spark, root, "user_lists")
 
 
 def record_rating_events(spark: SparkSession, data_dir: str,

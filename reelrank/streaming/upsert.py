@@ -11,6 +11,7 @@ each touched pair replaced by its latest delta row.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("ev_ts", T.LongType()),
     T.StructField("ev_seq", T.LongType()),
     T.StructField("from_base", T.BooleanType()),
+    T.StructField("before", T.DoubleType()),
 ])
 
 PAIR = ["user_id", "item_id"]
@@ -42,7 +44,10 @@ def _latest_deltas(deltas: DataFrame) -> DataFrame:
 
 
 def merge_events(current: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply one batch of events to the current rows of the pairs they touch."""
+    """Apply one batch of events to the current rows of the pairs they touch.
+
+    ``before`` is a pair's score until then, null for a new pair.
+    """
     incoming = (events.groupBy(*PAIR)
                 .agg(F.max(F.struct("ts", "seq", "score")).alias("_last"),
                      F.min("ts").alias("_first_ts")))
@@ -60,7 +65,7 @@ def merge_events(current: DataFrame, events: DataFrame) -> DataFrame:
         .otherwise(F.least(F.col("_ts"), F.col("_first_ts"))).alias("ts"),
         F.when(newer, F.col("_last.ts")).otherwise(F.col("ev_ts")).alias("ev_ts"),
         F.when(newer, F.col("_last.seq")).otherwise(F.col("ev_seq")).alias("ev_seq"),
-        from_base.alias("from_base"))
+        from_base.alias("from_base"), F.col("_score").alias("before"))
 
 
 def _latest_rows(rows: DataFrame) -> DataFrame:
@@ -70,7 +75,8 @@ def _latest_rows(rows: DataFrame) -> DataFrame:
 
 
 def _merge_batch(base: DataFrame, delta_root: str, compact_every: int = 100,
-                 rating_buckets: int | None = None):
+                 rating_buckets: int | None = None,
+                 on_merged: Callable[[DataFrame, int], None] | None = None):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = batch.select(*PAIR, "score", "ts", "seq").persist()
@@ -78,7 +84,7 @@ def _merge_batch(base: DataFrame, delta_root: str, compact_every: int = 100,
             touched = events.select(*PAIR).distinct()
             prior = _latest_deltas(
                 versioned.read_batches(spark, delta_root, DELTA_SCHEMA, before=batch_id)
-                .join(touched, PAIR, "left_semi"))
+                .join(touched, PAIR, "left_semi")).drop("before")
             stored = (collapse_ratings(ratings_of(base, touched, rating_buckets).join(touched, PAIR, "left_semi"))
                       .join(prior.select(*PAIR), PAIR, "left_anti")
                       .withColumn("ev_ts", F.lit(None).cast("long"))
@@ -86,6 +92,9 @@ def _merge_batch(base: DataFrame, delta_root: str, compact_every: int = 100,
                       .withColumn("from_base", F.lit(True)))
             current = prior.unionByName(stored)
             versioned.write_batch(merge_events(current, events), delta_root, batch_id)
+            if on_merged is not None:
+                on_merged(spark.read.schema(DELTA_SCHEMA).parquet(versioned.batch_path(delta_root, batch_id)),
+                          int(batch_id))
             if compact_every and batch_id > 0 and batch_id % compact_every == 0:
                 versioned.compact(spark, delta_root, DELTA_SCHEMA, batch_id, _latest_rows)
         finally:
@@ -96,15 +105,17 @@ def _merge_batch(base: DataFrame, delta_root: str, compact_every: int = 100,
 def start_rating_upserts(events: DataFrame, base: DataFrame, out_dir: str, checkpoint: str,
                          available_now: bool = False, interval: str = "2 seconds",
                          compact_every: int = 100,
-                         rating_buckets: int | None = None) -> StreamingQuery:
+                         rating_buckets: int | None = None,
+                         on_merged: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Start merging a stream of rating events into ``base`` (the stored ratings).
 
     Give ``rating_buckets`` where ``base`` comes from ``user_buckets.store_by_user``:
-    a micro-batch then reads only the folders of its users.
+    a micro-batch then reads only the folders of its users.  ``on_merged`` is called with
+    the merged rows (``DELTA_SCHEMA``) and the number of every batch, again on a replay.
     """
     writer = (events.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(_merge_batch(base, os.path.join(out_dir, "deltas"), compact_every,
-                                         rating_buckets)))
+                                         rating_buckets, on_merged)))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
     return writer.start()

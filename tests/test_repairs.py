@@ -24,8 +24,8 @@ def test_new_lists_and_tags_are_stored_beside_the_old(spark, scratch_dir):
                                   "user_id long, item_id long, score double")
     updates = spark.createDataFrame([(1, 11, 2.0)], lists.schema)
     users = spark.createDataFrame([(1,), (3,)], "user_id long")
-    maintenance.store_user_lists(lists, updates, users, f"{scratch_dir}/lists")
-    stored = {tuple(row) for row in spark.read.parquet(f"{scratch_dir}/lists").collect()}
+    maintenance.publish_user_lists(lists, f"{scratch_dir}/lists")
+    stored = {tuple(row) for row in maintenance.replace_user_lists(updates, users, f"{scratch_dir}/lists").collect()}
     assert stored == {(1, 11, 2.0), (2, 20, 4.0)}
 
     tags = spark.createDataFrame([(1, 10, "old", 1)], "user_id long, item_id long, tag string, ts long")
