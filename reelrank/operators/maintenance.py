@@ -10,8 +10,9 @@ collected group), so a very active account or movie costs no more than others.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import java_string_hash
@@ -60,6 +61,24 @@ def replace_by_key(stored: DataFrame, updates: DataFrame, updated_keys: DataFram
     return kept.unionByName(updates.select(*stored.columns))
 
 
+def missing_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``stored`` does not have; nulls are equal to nulls.
+
+    The stored table meets the distinct rows first, so a small upload is sent to it and
+    the table itself is not shuffled.
+    """
+    rows = rows.distinct()
+    names = rows.columns
+
+    def same(left: DataFrame, right: DataFrame):
+        return reduce(Column.__and__, (left[name].eqNullSafe(right[f"_{name}"]) for name in names))
+
+    asked = rows.toDF(*[f"_{name}" for name in names])
+    known = stored.join(asked, same(stored, asked), "left_semi").select(*names).distinct().toDF(
+        *[f"_{name}" for name in names])
+    return rows.join(known, same(rows, known), "left_anti")
+
+
 def append_tags(tags: DataFrame, docs: DataFrame, new_tags: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Append tag rows and add each new tag to its document's pipe-joined string.
 

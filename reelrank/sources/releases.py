@@ -74,11 +74,19 @@ def _write(df: DataFrame, root: str, table: str, key: Sequence[str], buckets: in
 
 
 def write_whole(df: DataFrame, root: str, table: str, key: Sequence[str], buckets: int = 16) -> dict:
-    """Write all rows of a table; pass the result to ``publish`` under the table's name."""
+    """Write all rows of a table; pass the result to ``publish`` under the table's name.
+
+    Choose so many ``buckets`` that a usual change touches few of them.
+    """
     return {"schema": df.schema.jsonValue(), "key": list(key), "buckets": buckets,
             "folders": _write(df, root, table, key, buckets)}
 
 
+def adopt(df: DataFrame, location: str, key: Sequence[str]) -> dict:
+    """Take over a table stored elsewhere, in one bucket and without a copy; ``df`` is its content."""
+    return {"schema": df.schema.jsonValue(), "key": list(key), "buckets": 1, "folders": {"0": [location]}}
+
+
 def write_added(df: DataFrame, root: str, table: str, stored: dict) -> dict:
     """Write rows that a stored table gets in addition; its present files are taken over."""
     folders = dict(stored["folders"])
