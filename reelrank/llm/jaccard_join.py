@@ -4,7 +4,10 @@ Linked sets differ in few shingles.  For each band of set sizes the shingle
 domain is cut into groups of parts, so many that at least one group sees no more
 differences than it can leave out; every pair of that group's parts is a
 signature, and linked sets share one.  Documents that share signatures form
-candidate clusters, whose sets are then compared exactly, block by block.
+candidate clusters.  In a large cluster, most sets meet through a common phrase
+only; parity sketches, which never differ in more bits than the sets in shingles,
+divide it into clusters of sets that may be linked.  Their sets are then compared
+exactly, block by block.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from reelrank.llm.storage import broadcast_if_small, stored
 
 BLOCK_SETS = 400
 BUCKET_SETS = 2000
+BLOCK_SKETCHES = 8000
 FILTER_BITS = 1 << 20
 FEW_GROUPS = 8
 COMBINED_SIGNATURES = 1_000_000
@@ -53,7 +57,9 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int,
                bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of every set and the number of the set each belongs to.
 
-    Two empty parts would be a signature that unrelated sets share.  Where a
+    Two empty parts would be a signature that unrelated sets share.  A set that has
+    two of four or five parts empty gives, in their place, itself and each version of
+    it with as many shingles left out as linked sets may differ in.  Where a
     group of three parts has only one filled, that part and each version of it
     with one shingle left out are signatures instead; they meet wherever the
     group's differences are at most one.  A group without any shingle is passed
@@ -85,10 +91,18 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int,
             first = cells[owner] + group * count
             salt = mix((band[owner] * (1 << 32) + group).astype(np.uint64))
             for number, (a, b) in enumerate(combinations(range(int(count)), 2)):
-                told = (count != 3) | (filled[first + a] + filled[first + b] > 0)
+                told = filled[first + a] + filled[first + b] > 0
                 found.append(mix(mix(content[first + a] + salt + np.uint64(number))
                                  + content[first + b])[told])
                 owners.append(owner[told])
+            if count > 3:
+                part = filled[first[:, None] + np.arange(count)]
+                for row in np.flatnonzero((part == 0).sum(axis=1) > 1):
+                    own = values[bounds[owner[row]]:bounds[owner[row] + 1]].tolist()
+                    rest = [(sum(own) - sum(left_out)) % (1 << 64) for size in range(min(int(count) - 1, len(own)))
+                            for left_out in combinations(own, size)]
+                    found.append(mix(np.array(rest, dtype=np.uint64) ^ mix(salt[row:row + 1] + np.uint64(99))))
+                    owners.append(np.full(len(rest), owner[row]))
             if count == 3:
                 part = filled[first[:, None] + np.arange(3)]
                 lone = np.flatnonzero(part.max(axis=1) == part.sum(axis=1))
@@ -205,6 +219,92 @@ def candidate_sets(docs: DataFrame, clusters: DataFrame, width: int) -> DataFram
             .join(broadcast_if_small(clusters), "node").dropDuplicates(["node"]))
 
 
+def sketch_bits(last_size: np.ndarray, percent: int) -> np.ndarray:
+    """Length of a band's sketches: unrelated sets differ in half of it, linked ones in a third at most."""
+    differences = 2 * last_size * (100 - percent) // (100 + percent)
+    return np.maximum(64, 2 ** np.ceil(np.log2(np.maximum(3 * differences, 1))).astype(np.int64))
+
+
+def sketches(sets: DataFrame, percent: int) -> DataFrame:
+    """Parity of the shingles in each of a number of cells, for both bands in which a set may be linked."""
+    bands = size_bands(percent)
+    bits = sketch_bits(bands, percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes, band = [], [], []
+            for value in batch.column("shingles"):
+                shingles = np.frombuffer(value.as_buffer(), dtype=np.uint64)
+                own = int(np.searchsorted(bands, len(shingles)))
+                for place in (own, own + 1):
+                    cells = np.bincount((shingles % np.uint64(bits[place])).astype(np.int64), minlength=bits[place])
+                    found.append(np.packbits(cells.astype(np.uint8) & 1).tobytes())
+                    sizes.append(len(shingles))
+                    band.append(place)
+            twice = pa.array(np.repeat(np.arange(batch.num_rows), 2))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(twice), batch.column("cluster").take(twice), pa.array(band, pa.int64()),
+                 pa.array(sizes, pa.int64()), pa.array(found, pa.binary())],
+                ["node", "cluster", "band", "size", "sketch"])
+
+    return sets.select("node", "cluster", "shingles").mapInArrow(
+        run, "node long, cluster long, band long, size long, sketch binary")
+
+
+def near_sketches(nodes: np.ndarray, sizes: np.ndarray, found: np.ndarray,
+                  percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Edges between all nodes whose sizes and sketches (rows of words) allow a link."""
+    order = np.argsort(sizes, kind="stable")
+    nodes, sizes, found = nodes[order], sizes[order], found[order]
+    reach = np.searchsorted(sizes, sizes * 100 // percent, side="right") - np.arange(len(sizes)) - 1
+    left, right = [nodes[:0]], [nodes[:0]]
+    row, step = np.flatnonzero(reach > 0), 1
+    while len(row):
+        differ = np.bitwise_count(found[row] ^ found[row + step]).sum(axis=1, dtype=np.int64)
+        near = row[(100 + percent) * differ <= (100 - percent) * (sizes[row] + sizes[row + step])]
+        left.append(nodes[near])
+        right.append(nodes[near + step])
+        step += 1
+        row = row[reach[row] >= step]
+        if sum(map(len, left)) > COMBINED_SIGNATURES:
+            left, right = ([side] for side in star_forest(np.concatenate(left), np.concatenate(right)))
+    return star_forest(np.concatenate(left), np.concatenate(right))
+
+
+def divided_clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """Give the sets of large clusters smaller ones; a set that can have no link there is left out.
+
+    Sketches meet band by band.  A band with more than ``BLOCK_SKETCHES`` of them is cut
+    into parts, and every pair of parts is compared on its own.
+    """
+    sizes = sets.groupBy("cluster").agg(F.count("*").alias("members"))
+    large = stored(sizes.where(F.col("members") > BLOCK_SETS).select("cluster"), "large-clusters")
+    if large.isEmpty():
+        return sets
+    large = broadcast_if_small(large)
+    drawn = stored(sketches(sets.join(large, "cluster", "left_semi"), percent), "sketches")
+    held = stored(drawn.groupBy("cluster", "band").agg(
+        F.ceil(F.count("*") / BLOCK_SKETCHES).cast("long").alias("parts")), "sketch-parts")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    dealt = (drawn.join(broadcast_if_small(held), ["cluster", "band"])
+             .withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn("other", other)
+             .select("node", "size", "sketch", "cluster", "band", F.least("part", "other").alias("low"),
+                     F.greatest("part", "other").alias("high")))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        found = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint64).reshape(len(group), -1)
+        node, parent = near_sketches(group["node"].to_numpy(), group["size"].to_numpy(), found, percent)
+        return pd.DataFrame({"node": node, "parent": parent})
+
+    merged = connected_components(dealt.groupBy("cluster", "band", "low", "high").applyInPandas(
+        compare, "node long, parent long"))
+    smaller = stored(merged.select("node", F.col("parent").alias("smaller")).union(
+        merged.select("parent", "parent").distinct()), "smaller-clusters")
+    within = sets.join(large, "cluster", "left_semi").join(broadcast_if_small(smaller), "node").withColumn(
+        "cluster", F.col("smaller")).select(*sets.columns)
+    return stored(sets.join(large, "cluster", "left_anti").select(*sets.columns).union(within), "divided")
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Intersection sizes of all pairs among a bounded number of sets."""
     owner = np.repeat(np.arange(len(sets)), [len(values) for values in sets])
@@ -289,8 +389,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 .union(candidates.select("parent", "parent").distinct()))
     clusters = stored(clusters.join(copies, clusters["node"] == copies["set_id"]).drop("set_id"),
                       "clusters")
-    compared = stored(linked_pairs(stored(candidate_sets(docs, clusters, width), "candidates"),
-                                   percent), "links")
+    candidates = divided_clusters(stored(candidate_sets(docs, clusters, width), "candidates"), percent)
+    compared = stored(linked_pairs(candidates, percent), "links")
     merged = connected_components(compared.where("parent is not null").select("node", "parent"))
     links = compared.where("links is not null").groupBy("node").agg(F.sum("links").alias("links"))
     groups = (copies.join(links, copies["set_id"] == links["node"], "left").drop("node")

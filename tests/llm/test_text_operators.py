@@ -309,3 +309,37 @@ def test_joined_tokens_keep_nulls_and_replace_broken_text():
     assert tokenizer.join_tokens(ids, tokens).to_pylist() == [" x", "café x", None, "", "�caf", "caf"]
     assert tokenizer.join_tokens(ids.slice(1, 3), tokens).to_pylist() == ["café x", None, ""]
     assert tokenizer.join_tokens(ids.slice(0, 0), tokens).to_pylist() == []
+
+
+def test_large_clusters_are_divided_without_losing_links(spark, monkeypatch):
+    # Texts are made up: families of near copies that all share a few phrases.
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 5)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SKETCHES", 40)
+    rng = random.Random(21)
+    stock = [sentence(rng, 6) for _ in range(3)]
+    texts = []
+    for _ in range(40):
+        words = " ".join(part for _ in range(rng.randint(1, 12)) for part in
+                         (rng.choice(stock), sentence(rng, rng.randint(1, 12)))).split(" ")
+        for _ in range(rng.randint(1, 6)):
+            words[rng.randrange(len(words))] = "changed"
+            texts.append(" ".join(words))
+    sets = [{tuple(words[at:at + 3]) for at in range(max(1, len(words) - 2))} for words in map(str.split, texts)]
+    links = {n: sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 for n, a in enumerate(sets)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {row.doc_id: row.n_links for row in jaccard_join.link_documents(docs, 3, 80).collect()} == links
+
+
+def test_short_sets_with_empty_parts_share_a_signature():
+    rng = np.random.default_rng(3)
+    bands = jaccard_join.size_bands(80)
+    for _ in range(3000):
+        own = rng.integers(0, 1 << 54, rng.integers(5, 18)).astype(np.uint64)
+        other = own[rng.integers(0, 2):]
+        if rng.integers(0, 2):
+            other = np.append(other, rng.integers(0, 1 << 50, 1).astype(np.uint64))
+        if 100 * len(np.intersect1d(own, other)) < 80 * len(np.union1d(own, other)):
+            continue
+        found, owner = jaccard_join.signatures(np.concatenate((own, other)),
+                                               np.array([0, len(own), len(own) + len(other)]), 80, bands)
+        assert np.intersect1d(found[owner == 0], found[owner == 1]).size
