@@ -154,6 +154,28 @@ def log_chances(grams: np.ndarray, model: dict[int, Lookup]) -> np.ndarray:
     return result
 
 
+def packed(model: DataFrame) -> list[tuple[int, bytes, bytes]]:
+    """A bounded part of the model as a few byte strings: order, n-grams and values."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema(
+            [("order", pa.int32()), ("gram", pa.int64()), ("value", pa.float32())]))
+        order, gram, value = (rows[name].to_numpy() for name in rows.column_names)
+        for found in np.unique(order):
+            yield pa.RecordBatch.from_pydict({
+                "order": pa.array([found], pa.int32()), "grams": [gram[order == found].tobytes()],
+                "values": [value[order == found].tobytes()]})
+
+    rows = model.select(F.col("order").cast("int"), "gram", F.col("value").cast("float"))
+    return [tuple(row) for row in rows.mapInArrow(pack, "order int, grams binary, values binary").collect()]
+
+
+def lookups(parts: list[tuple[int, bytes, bytes]]) -> dict[int, Lookup]:
+    """Tables of all orders, built where they are used."""
+    return {order: Lookup(np.frombuffer(b"".join(grams for found, grams, _ in parts if found == order), np.uint64),
+                          np.frombuffer(b"".join(values for found, _, values in parts if found == order), np.float32))
+            for order in range(1 - ORDER, ORDER + 1)}
+
+
 def score(docs: DataFrame, model: DataFrame) -> DataFrame:
     """``text_key``, ``perplexity`` (for each byte) and ``bytes`` of every different text.
 
@@ -167,19 +189,16 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
     def partial(shard: int) -> DataFrame:
         rows = model.where((F.col("order").isin(0, 1))
                            | (F.pmod(before.bitwiseAND(255), F.lit(shards)) == shard))
-        table = {}
-        for order in range(1 - ORDER, ORDER + 1):
-            part = rows.where(F.col("order") == order).select("gram", F.col("value").cast("float")).toPandas()
-            table[order] = Lookup(part["gram"].to_numpy(np.uint64), part["value"].to_numpy(np.float32))
-        shared = docs.sparkSession.sparkContext.broadcast(table)
+        shared = docs.sparkSession.sparkContext.broadcast(packed(rows))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = lookups(shared.value)
             for batch in batches:
                 for begin, data, offsets in slices(batch.column("text")):
                     grams = byte_ngrams(data, offsets)
                     mine = ((grams >> np.uint64(8)) & np.uint64(255)) % np.uint64(shards) == shard
                     logs = np.zeros(len(grams) + 1)
-                    logs[1:][mine] = log_chances(grams[mine], shared.value)
+                    logs[1:][mine] = log_chances(grams[mine], table)
                     total = np.diff(np.cumsum(logs)[offsets])
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("text_key").slice(begin, len(total)), pa.array(total),
