@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.functions.ranking import SCORE_DECIMALS, rank_key, top_k
+from reelrank.functions.ranking import SCORE_DECIMALS, rank_all, rank_key, top_k
 from reelrank.session import materialize
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -255,6 +255,52 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int = 2
     return ranked.select("user_id", F.col("rank").cast("int"), "item_id", "score")
 
 
+def recommend_by_norm(user_factors: DataFrame, item_factors: DataFrame, k: int = 20,
+                      min_score: float = 0.0, exclude: DataFrame | None = None,
+                      block_size: int = 4096) -> DataFrame:
+    """The result of ``recommend_top_k`` without multiplying every user with every item.
+
+    Blocks take items in order of their vectors' length.  The longest ones come first and
+    give each user a ``k``-th best score; a later block can hold a better item only if the
+    user's length times its longest item's reaches that score.  Each user meets only the
+    blocks up to there.
+    """
+    length = F.sqrt(dot(F.col("features"), F.col("features")))
+    placed = materialize(rank_all(item_factors.select("id", "features", length.alias("_length")),
+                                  [F.col("_length").desc(), F.col("id")], "_rank")
+                         .withColumn("_ib", F.floor((F.col("_rank") - 1) / block_size).cast("int")))
+    longest = [row["longest"] for row in placed.groupBy("_ib").agg(F.max("_length").alias("longest"))
+               .orderBy("_ib").collect()]
+    users = user_factors.select("id", "features")
+    first = materialize(recommend_top_k(users, placed.where("_ib = 0"), k, min_score, exclude, block_size))
+    if len(longest) < 2:
+        return first
+    reached = first.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("_n"), F.min("score").alias("_least"))
+    wanted = F.coalesce(F.when(F.col("_n") >= k, F.col("_least")), F.lit(float(min_score)))
+    # Scores that are equal after rounding are ordered by item, so a little less than the score must do.
+    reach = F.size(F.filter(F.lit(np.array(longest[1:])), lambda norm: norm * length >= wanted - 1e-8))
+    asking = materialize(users.join(reached, "id", "left").select("id", "features", reach.alias("_reach"))
+                         .where("_reach > 0"))
+    later = placed.where("_ib > 0").select("id", "features", "_ib")
+    groups, _ = _grid(asking.count(), 1, users.sparkSession.sparkContext.defaultParallelism, block_size)
+    group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
+    nothing = F.lit(None).cast("array<long>")
+    asked = asking.select(group.alias("_ub"), F.explode(F.sequence(F.lit(1), "_reach")).alias("_ib"),
+                          F.lit(0).alias("_side"), "id", "features")
+    if exclude is None:
+        asked = asked.withColumn("_seen", nothing)
+    else:
+        seen = (exclude.select(F.col("user_id").alias("id"), "item_id")
+                .join(later.select(F.col("id").alias("item_id"), "_ib"), "item_id")
+                .groupBy("id", "_ib").agg(F.collect_set(F.col("item_id").cast("long")).alias("_seen")))
+        asked = asked.join(seen, ["id", "_ib"], "left").select("_ub", "_ib", "_side", "id", "features", "_seen")
+    offered = asked.select("_ub", "_ib").distinct().join(later, "_ib").select(
+        "_ub", "_ib", F.lit(1).alias("_side"), "id", "features", nothing.alias("_seen"))
+    found = asked.unionByName(offered).groupBy("_ub", "_ib").applyInPandas(_block_top_k(min_score, k), _TOPK_SCHEMA)
+    ranked = top_k(first.drop("rank").unionByName(found), ["user_id"], [rank_key("score"), F.col("item_id")], k)
+    return ranked.select("user_id", F.col("rank").cast("int"), "item_id", "score")
+
+
 def recommend_for_users(model: ALSModel, k: int = 20, min_score: float = 0.0) -> DataFrame:
     """Each user's best ``k`` predictions from a fitted model, strictly above ``min_score``.
 

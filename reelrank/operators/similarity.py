@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from reelrank.functions.ranking import SCORE_DECIMALS, rank_key, top_k
 from reelrank.functions.text import genre_terms
+from reelrank.operators.factorization import recommend_top_k
 from reelrank.session import materialize
 
 
@@ -329,6 +330,19 @@ def cosine_neighbors(vectors: DataFrame, threshold: float = 0.6, k: int | None =
     return rank_neighbors(pairs, k)
 
 
+def neighbors_of(seeds: DataFrame, vectors: DataFrame, threshold: float = 0.6, k: int = 20) -> DataFrame:
+    """What ``cosine_neighbors`` finds for the ids in ``seeds(id)`` only.
+
+    Seeds meet the whole catalogue in blocks; other pairs are not compared.
+    """
+    units = materialize(normalize_vectors(vectors).withColumnRenamed("unit", "features"))
+    asked = materialize(units.join(seeds.select("id").distinct(), "id", "left_semi"))
+    itself = asked.select(F.col("id").alias("user_id"), F.col("id").alias("item_id"))
+    found = recommend_top_k(asked, units, k=k, min_score=threshold, exclude=itself)
+    return found.where(F.round("score", SCORE_DECIMALS) > threshold).select(
+        F.col("user_id").alias("item_id"), "rank", F.col("item_id").alias("neighbor_id"), "score")
+
+
 # ---------------------------------------------------------------- approximate neighbours
 
 def _probe_clusters(centroids: np.ndarray, nprobe: int):
