@@ -23,8 +23,8 @@ from reelrank.llm.storage import broadcast_if_small, stored
 ORDER = 5
 SHARD_ENTRIES = 2_000_000
 MIN_HELD_OUT = 50
-#: Shorter texts say too little to be rejected.
-MIN_BYTES = 40
+#: The perplexity of shorter texts scatters so much that their limit follows their length.
+SHORT_BYTES = 40
 
 
 def byte_ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -213,16 +213,21 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
         F.first("bytes").alias("bytes"))
 
 
-def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.99) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.99,
+          min_held_out: int = MIN_HELD_OUT) -> DataFrame:
     """Keep or reject documents by perplexity under the text labelled as good.
 
     Takes ``docs(doc_id, text, lang, ...)`` and ``labels(doc_id, quality, ...)``.  A
-    language's limit is the ``quantile`` of the perplexity of its held-out documents: a tenth of the trusted ones, on which the model is not
-    trained.  Languages with fewer than ``MIN_HELD_OUT`` of them, and a null
-    language, use the limit of all.  Returns one row per document row: ``doc_id``,
-    ``lang``, ``text_key``, ``perplexity``, ``max_perplexity`` and ``keep``.  Null and
-    empty texts have a perplexity of one and are kept, as are texts shorter than
-    ``MIN_BYTES``; without held-out text all documents are.
+    language's limit is the ``quantile`` of the perplexity of its held-out documents:
+    a tenth of the trusted ones, on which the model is not trained.  Languages with
+    fewer than ``min_held_out`` of them, and a null language, use the limit of all;
+    ``own_limit`` tells them apart.  The mean over few bytes scatters more, so texts
+    shorter than ``SHORT_BYTES`` may exceed the usual perplexity by a factor that
+    grows with the standard error.
+
+    Returns one row per document row: ``doc_id``, ``lang``, ``text_key``, ``perplexity``,
+    ``max_perplexity``, ``own_limit`` and ``keep``.  Null and empty texts have a perplexity
+    of one and are kept; without held-out text all documents are.
     """
     trusted = stored(labels.where("quality = 1").select(
         "doc_id", (F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0).alias("held_out")).distinct(), "trusted")
@@ -233,14 +238,18 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.99) -> DataFra
                    .join(scores, "text_key"), "rated")
     good = rated.join(broadcast_if_small(trusted.where("held_out")), "doc_id", "left_semi")
 
-    def limit() -> Column:
-        return F.percentile_approx("perplexity", quantile, 10_000).alias("max_perplexity")
-
-    by_language = good.groupBy("lang").agg(limit(), F.count("*").alias("held_out")).where(
-        (F.col("held_out") >= MIN_HELD_OUT) & F.col("lang").isNotNull()).drop("held_out")
-    overall = good.agg(limit()).first()[0]
-    limited = rated.join(by_language, "lang", "left").withColumn(
-        "max_perplexity", F.coalesce("max_perplexity", F.lit(overall).cast("double")))
-    return limited.select("doc_id", "lang", "text_key", "perplexity", "max_perplexity",
-                          F.coalesce((F.col("perplexity") <= F.col("max_perplexity"))
-                                     | (F.col("bytes") < MIN_BYTES), F.lit(True)).alias("keep"))
+    limits = F.struct(F.percentile_approx("perplexity", quantile, 10_000).alias("highest"),
+                      F.exp(F.avg(F.log("perplexity"))).alias("usual"), F.avg("bytes").alias("bytes"))
+    by_language = good.groupBy("lang").agg(limits.alias("own"), F.count("*").alias("held_out")).where(
+        (F.col("held_out") >= min_held_out) & F.col("lang").isNotNull()).drop("held_out")
+    highest, usual, size = good.agg(limits.alias("all")).first()["all"]
+    overall = F.struct(*(F.lit(value).cast("double").alias(name) for name, value in
+                         (("highest", highest), ("usual", usual), ("bytes", size))))
+    limited = rated.join(by_language, "lang", "left").withColumn("limit", F.coalesce("own", overall))
+    scatter = F.sqrt(F.greatest(F.col("limit.bytes") / F.greatest("bytes", F.lit(1)), F.lit(1.0)))
+    short = F.col("limit.usual") * F.pow(
+        F.greatest(F.col("limit.highest") / F.col("limit.usual"), F.lit(1.0)), scatter)
+    return limited.withColumn(
+        "max_perplexity", F.when(F.col("bytes") < SHORT_BYTES, short).otherwise(F.col("limit.highest"))).select(
+        "doc_id", "lang", "text_key", "perplexity", "max_perplexity", F.col("own").isNotNull().alias("own_limit"),
+        F.coalesce((F.col("bytes") == 0) | (F.col("perplexity") <= F.col("max_perplexity")), F.lit(True)).alias("keep"))

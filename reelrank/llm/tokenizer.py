@@ -54,6 +54,7 @@ class Vocabulary:
         self.ids = {bytes(as_byte[char] for char in token): number
                     for token, number in parsed["model"]["vocab"].items() if token not in special}
         self.tokens = {number: token for token, number in self.ids.items()}
+        self.longest = max(map(len, self.ids))
         self.tokens |= {number: text.encode() for text, number in special.items()}
         self.merges: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
@@ -95,6 +96,7 @@ class Vocabulary:
         """Packed ids of distinct words, each trie node of their prefixes visited once."""
         token_of, tokens, follows, packed = self.ids.get, self.tokens, self.follows, self.packed
         encoded = {}
+        longest = self.longest
         path, after = [-1], [{}]
         previous = b""
         for text in sorted(words):
@@ -107,7 +109,7 @@ class Vocabulary:
                 shared += 1
             del path[shared + 1:], after[shared + 1:]
             for end in range(shared + 1, size + 1):
-                token = token_of(word[:end])
+                token = token_of(word[:end]) if end <= longest else None
                 if token is None:
                     for start in range(end - 1, 0, -1):
                         token = token_of(word[start:end])
@@ -117,12 +119,12 @@ class Vocabulary:
                                 break
                 path.append(token)
                 after.append(follows[token])
-            value, end = b"", size
+            backwards, end = [], size
             while end:
                 token = path[end]
-                value = packed[token] + value
+                backwards.append(packed[token])
                 end -= len(tokens[token])
-            encoded[text] = value
+            encoded[text] = b"".join(reversed(backwards))
             previous = word
         return encoded
 

@@ -201,6 +201,7 @@ def test_tokens_round_trip_and_equal_the_library(docs, no_docs, rows):
     rng = random.Random(2)
     parts = [*"  \n\t\x1c\x85　aest09½.,!é日🙂", "'s", " the", "<|endoftext|>", "ing"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 14))) for _ in range(3000)]
+    texts.append("".join(rng.choice("etaoinshr") for _ in range(200_000)))
     for text, packed in zip(texts, tokenizer.vocabulary(definition).encode(texts)):
         assert np.frombuffer(packed, np.int32).tolist() == expected.encode(text, add_special_tokens=False).ids
     assert tokenizer.encode(no_docs, definition).count() == 0
@@ -267,13 +268,15 @@ def test_quality_rejects_noise_and_keeps_held_out_prose(spark, no_docs):
     good = [" ".join(rng.choice("the old river runs slowly past green fields and quiet houses".split())
                      for _ in range(60)) for _ in range(200)]
     noise = ["".join(rng.choice("#$%&@{}|~^") for _ in range(200)) for _ in range(20)]
-    docs = spark.createDataFrame([(n, text, "en") for n, text in enumerate([*good, *noise, None, "", "ok"])],
+    docs = spark.createDataFrame([(n, text, "en") for n, text in enumerate([*good, *noise, None, "", "the river", "#%@~ ^&|{}"])],
                                  "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(n, 1) for n in range(120)], "doc_id long, quality int")
     judged = quality.judge(docs, labels).collect()
     kept = {row.doc_id: row.keep for row in judged}
     assert judged[0].max_perplexity <= max(row.perplexity for row in judged if row.doc_id < 120)
     assert not any(kept[n] for n in range(200, 220)) and all(kept[n] for n in (220, 221, 222))
+    assert not kept[223] and not any(row.own_limit for row in judged)
+    assert all(row.own_limit for row in quality.judge(docs, labels, min_held_out=5).collect())
     assert np.mean([kept[n] for n in range(120, 200)]) > 0.95
     assert all(row.keep for row in quality.judge(docs, labels.limit(0)).collect())
     assert quality.judge(no_docs, labels).count() == 0
