@@ -50,3 +50,18 @@ def test_neighbours_of_some_equal_those_of_all(spark):
     found = similarity.neighbors_of(seeds, vectors, 0.6, 9)
     assert listed(found.select("item_id", "neighbor_id", "rank", "score")) == listed(
         everything.select("item_id", "neighbor_id", "rank", "score"))
+
+
+@pytest.mark.parametrize("least", [None, 0.0])
+def test_users_who_score_alike_meet_the_first_blocks_only(spark, monkeypatch, least):
+    met = []
+    grid = factorization._grid
+    monkeypatch.setattr(factorization, "_grid", lambda users, *rest: met.append(users) or grid(users, *rest))
+    users = spark.createDataFrame([(n, [3.0 + n % 7 / 7, 1.0]) for n in range(50)], SCHEMA)
+    items = spark.createDataFrame([(n, [1.0, 1.0 - 4 * (n * 37 % 400) / 400]) for n in range(400)], SCHEMA)
+    seen = spark.createDataFrame([(5, n) for n in range(395)], "user_id long, item_id long")
+    everything = listed(factorization.recommend_top_k(users, items, 5, least, seen))
+    met.clear()
+    monkeypatch.setattr(factorization, "BLOCK_ITEMS", 40)
+    assert listed(factorization.recommend_top_k(users, items, 5, least, seen)) == everything
+    assert met == [1]
