@@ -51,7 +51,7 @@ def rating_log_filter_stream(spark: SparkSession, data_dir: str, out_dir: str |
     target, checkpoint = _locations(spark, "log_filter", out_dir)
     lines = read_table_stream(spark, data_dir, "log_lines", max_files_per_trigger)
     start_log_filter(lines, target, checkpoint, available_now=True).awaitTermination()
-    return spark.read.parquet(target).select("offset", "payload")
+    return spark.read.schema("offset long, payload string").parquet(target)
 
 
 RATING_LOG_FILTER_STREAM_SQL = RATING_LOG_FILTER_SQL

@@ -35,9 +35,13 @@ def read_line_stream(spark: SparkSession, source: str, fmt: str = "parquet",
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay one stored Parquet table of a data folder as a stream, with its stored schema."""
+    """Replay one stored Parquet table of a data folder as a stream, with its stored schema.
+
+    The table may be one file or a folder of files: a path pattern, here one that fits the
+    table's own name only, finds both.
+    """
     schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
-    return read_line_stream(spark, data_dir, "parquet", schema, file_glob=f"{name}.parquet",
+    return read_line_stream(spark, f"{data_dir}/{name}.parque[t]", "parquet", schema,
                             max_files_per_trigger=max_files_per_trigger)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import maintenance, realtime, similarity
 from reelrank.operators.ranking import recent_ratings
+from reelrank.plans.streams import rating_log_filter_stream
 from reelrank.sources.streams import read_line_stream
 from reelrank.streaming.log_filter import rating_payloads, start_log_filter
 from reelrank.sources.user_buckets import ratings_of, store_by_user
@@ -183,3 +184,17 @@ def test_compaction_keeps_results(spark, sf_small, scratch_dir):
     cols = ["user_id", "item_id", "score", "ts"]
     assert as_set(current_ratings(spark, base, scratch_dir), cols) == \
         as_set(maintenance.upsert_ratings(base, events), cols)
+
+
+def test_log_filter_reads_tables_of_one_and_of_several_files(spark, scratch_dir):
+    # Log lines made up for the test.
+    lines = spark.createDataFrame([(n, f"INFO MOVIE_RATING_PREFIX:{n}|7|4.0|9") for n in range(20)],
+                                  "offset long, value string")
+    whole, parts, empty = (os.path.join(scratch_dir, name) for name in ("whole", "parts", "empty"))
+    write_parts(lines, os.path.join(parts, "log_lines.parquet"), "offset", 3)
+    os.makedirs(whole)
+    lines.toPandas().to_parquet(os.path.join(whole, "log_lines.parquet"))
+    lines.where("offset < 0").write.parquet(os.path.join(empty, "log_lines.parquet"))
+    wanted = [(n, f"{n}|7|4.0|9") for n in range(20)]
+    for folder, rows in ((whole, wanted), (parts, wanted), (empty, [])):
+        assert as_set(rating_log_filter_stream(spark, folder), ["offset", "payload"]) == rows
