@@ -80,8 +80,9 @@ def online_candidates(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
     ratings = load(spark, data_dir, "ratings", ["user_id", "item_id"])
     pairs, members = _content_pairs(spark, data_dir)
     triggers = realtime.latest_event_per_user(events)
-    edges = similarity.expand_vector_pairs(pairs, members, left_ids=triggers)
-    return realtime.online_candidates(triggers, edges, _seen(ratings, events), n=n)
+    seen = _seen(ratings, events)
+    edges = similarity.expand_vector_pairs(pairs, members, left_ids=realtime.trigger_reach(triggers, seen, n))
+    return realtime.online_candidates(triggers, edges, seen, n=n)
 
 
 def _candidates_cte(events: str) -> str:

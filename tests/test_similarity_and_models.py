@@ -235,3 +235,29 @@ def test_hashed_content_similarity_matches_brute_force(spark, sf_small):
     assert set(got) == set(want)
     for key, value in want.items():
         assert got[key] == pytest.approx(value, abs=1e-9)
+
+
+def test_lists_cut_at_their_reach_start_like_whole_lists(spark):
+    movies = spark.createDataFrame(
+        [(i, ["War", "War|Drama", "War|Drama|Noir", "Kids", "War|War"][i % 5]) for i in range(60)],
+        "item_id long, genres string")
+    pairs, members = similarity.content_vector_pairs(movies, None, 0.3)
+    whole = similarity.rank_neighbors(similarity.expand_vector_pairs(pairs, members)).collect()
+    reach = {0: 3, 1: 15, 3: 100, 7: 1, 59: 30}
+    asked = spark.createDataFrame([*reach.items(), (7, 2)], "item_id long, reach long")
+    cut = similarity.expand_vector_pairs(pairs, members, left_ids=asked)
+    reach[7] = 2
+    assert cut.count() <= sum(reach.values()) + len(reach)
+    got = {(r["item_id"], r["rank"], r["neighbor_id"]) for r in similarity.rank_neighbors(cut).collect()
+           if r["rank"] <= reach[r["item_id"]]}
+    assert got == {(r["item_id"], r["rank"], r["neighbor_id"]) for r in whole
+                   if r["rank"] <= reach.get(r["item_id"], 0)}
+
+
+def test_asked_pairs_are_scored_without_whole_lists(spark):
+    movies = spark.createDataFrame([(1, "War"), (2, "War"), (3, "Kids"), (4, "War|Kids")], "item_id long, genres string")
+    pairs, members = similarity.content_vector_pairs(movies, None, 0.6)
+    asked = spark.createDataFrame([(1, 2), (1, 2), (1, 1), (1, 3), (3, 4), (4, 9)], "item_id long, neighbor_id long")
+    got = {(r["item_id"], r["neighbor_id"]) for r in similarity.expand_asked_pairs(pairs, members, asked).collect()}
+    every = {(r["item_id"], r["neighbor_id"]) for r in similarity.expand_vector_pairs(pairs, members).collect()}
+    assert got == every & {(1, 2), (1, 3), (3, 4)} and (1, 2) in got
