@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import ranking, realtime, similarity
 from reelrank.plans.content import CONTENT_SIMILARITY_EXACT_SQL
+from reelrank.session import materialize
 from reelrank.sources.tables import load
 
 
@@ -114,17 +115,19 @@ def online_recommendations_batch(spark: SparkSession, data_dir: str, n: int = 20
                                  k: int = 20) -> DataFrame:
     """Batch real-time lists: candidates scored against each user's recent ratings.
 
-    Similarity edges are expanded only from the movies that matter — the
-    triggers, then the candidates — instead of materialising all pairs.
+    Similarity edges are expanded only where they matter — the start of the
+    triggers' lists, then the pairs of candidates and rated movies — instead of
+    materialising all pairs.
     """
     events = load(spark, data_dir, "rating_events")
     ratings = load(spark, data_dir, "ratings", ["user_id", "item_id"])
     pairs, members = _content_pairs(spark, data_dir)
     triggers = realtime.latest_event_per_user(events)
-    edges = similarity.expand_vector_pairs(pairs, members, left_ids=triggers)
-    cands = realtime.online_candidates(triggers, edges, _seen(ratings, events), n=n)
-    cand_edges = similarity.expand_vector_pairs(pairs, members, left_ids=cands)
+    seen = _seen(ratings, events)
+    edges = similarity.expand_vector_pairs(pairs, members, left_ids=realtime.trigger_reach(triggers, seen, n))
+    cands = materialize(realtime.online_candidates(triggers, edges, seen, n=n))
     history = ranking.recent_ratings(events, k=k)
+    cand_edges = similarity.expand_asked_pairs(pairs, members, realtime.compared_movies(cands, history))
     return realtime.online_priority(cands, history, cand_edges)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators import realtime, similarity
+from reelrank.session import materialize
 from reelrank.sources.user_buckets import ratings_of
 from reelrank.streaming import versioned
 from reelrank.streaming.recent_state import track_for_online
@@ -73,9 +74,11 @@ def _score_batch(ratings: DataFrame, vector_pairs: DataFrame, members: DataFrame
             rated = ratings_of(ratings, users, rating_buckets).select("user_id", "item_id")
             seen = (rated.unionByName(streamed)
                     .join(users, "user_id", "left_semi"))
-            edges = similarity.expand_vector_pairs(vector_pairs, members, left_ids=triggers)
-            cands = realtime.online_candidates(triggers, edges, seen, n=n)
-            cand_edges = similarity.expand_vector_pairs(vector_pairs, members, left_ids=cands)
+            edges = similarity.expand_vector_pairs(
+                vector_pairs, members, left_ids=realtime.trigger_reach(triggers, seen, n))
+            cands = materialize(realtime.online_candidates(triggers, edges, seen, n=n))
+            cand_edges = similarity.expand_asked_pairs(
+                vector_pairs, members, realtime.compared_movies(cands, history))
             lists = realtime.online_priority(cands, history, cand_edges, min_sim=min_sim)
             versioned.write_batch(lists.select("user_id", "rank", "item_id", "score"),
                                   lists_root, batch_id)
