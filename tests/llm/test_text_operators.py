@@ -189,6 +189,31 @@ def test_passages_are_found_among_common_phrases(spark):
     assert set(range(400)) <= found
 
 
+def test_no_passage_at_the_limit_is_left_out(spark):
+    # All texts are made up: 500 passages of fifty words, each in three texts with another word changed.
+    rng = random.Random(21)
+    texts = []
+    for _ in range(500):
+        passage = sentence(rng, 50).split(" ")
+        for place in (None, rng.randrange(50), rng.randrange(50)):
+            edited = [f"edit{place}" if n == place else word for n, word in enumerate(passage)]
+            texts.append(" ".join([sentence(rng, 30), *edited, sentence(rng, 10)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = passages.find_passages(docs).collect()
+    assert {row.doc_id for row in found if row.start_word <= 30 and row.stop_word >= 80} == set(range(1500))
+    assert all(row.component_id == row.doc_id - row.doc_id % 3 for row in found)
+
+
+def test_passages_connect_all_texts_that_share_one(spark):
+    # Made-up texts: the first two share one passage, the next two another, and all four a third one.
+    rng = random.Random(22)
+    pairs, common = [sentence(rng, 60), sentence(rng, 60)], sentence(rng, 55)
+    texts = [f"{pairs[n // 2]} {sentence(rng, 20)} {common} {sentence(rng, n + 1)}" for n in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = passages.find_passages(docs).collect()
+    assert {(row.doc_id, row.component_id) for row in found} == {(n, 0) for n in range(4)}
+
+
 def test_tokens_round_trip_and_equal_the_library(docs, no_docs, rows):
     library = pytest.importorskip("tokenizers")
     path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
