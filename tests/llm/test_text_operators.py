@@ -130,6 +130,16 @@ def test_components_of_chains_stars_and_pairs(spark, gather):
     assert {row.node: row.parent for row in found.collect()} == expected
 
 
+def test_many_edges_among_few_nodes_need_no_star_rounds(spark, monkeypatch):
+    def star(edges):
+        raise AssertionError("the edges fit one task once they are contracted")
+
+    monkeypatch.setattr(components, "_large_star", star)
+    edges = spark.range(0, 8000, 1, 40).selectExpr("id % 40 AS node", "(id + 1) % 40 AS parent")
+    found = components.connected_components(edges, gather_edges=100).collect()
+    assert {row.node: row.parent for row in found} == {n: 0 for n in range(1, 40)}
+
+
 def test_benchmark_runs_match_a_search(spark, docs, no_docs, rows):
     words = rows[0][1].split(" ")
     items = [("a", " ".join(words[20:45])), ("b", "X!"), ("c", None), ("d", "..."), (None, "no id here"),
