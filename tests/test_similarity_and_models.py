@@ -261,3 +261,18 @@ def test_asked_pairs_are_scored_without_whole_lists(spark):
     got = {(r["item_id"], r["neighbor_id"]) for r in similarity.expand_asked_pairs(pairs, members, asked).collect()}
     every = {(r["item_id"], r["neighbor_id"]) for r in similarity.expand_vector_pairs(pairs, members).collect()}
     assert got == every & {(1, 2), (1, 3), (3, 4)} and (1, 2) in got
+
+
+def test_asked_pairs_compare_no_other_vectors(spark, monkeypatch):
+    rows_ = [(1, "War|War|Kids"), (2, "War"), (3, "Kids"), (4, "War|Kids"), (5, None), (6, "Noir|War")]
+    movies = spark.createDataFrame(rows_, "item_id long, genres string")
+    weights, feature = similarity.content_weights(movies)
+    every = {(r["item_id"], r["neighbor_id"]): r["score"]
+             for r in similarity.sparse_cosine_pairs(weights, 0.6, feature).collect()}
+    asked = spark.createDataFrame([(1, 2), (1, 2), (2, 1), (1, 1), (3, 4), (5, 1), (4, 9), (6, 2), (None, 1)],
+                                  "item_id long, neighbor_id long")
+    monkeypatch.setattr(similarity, "_blocked_dots", None)
+    got = similarity.asked_cosine_pairs(weights, asked, 0.6, feature).collect()
+    want = {pair: every[pair] for pair in every.keys() & {(1, 2), (2, 1), (3, 4), (6, 2)}}
+    assert len(got) == len(want) > 1
+    assert {(r["item_id"], r["neighbor_id"]): r["score"] for r in got} == pytest.approx(want, abs=1e-9)
