@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import struct
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -276,3 +277,10 @@ def test_asked_pairs_compare_no_other_vectors(spark, monkeypatch):
     want = {pair: every[pair] for pair in every.keys() & {(1, 2), (2, 1), (3, 4), (6, 2)}}
     assert len(got) == len(want) > 1
     assert {(r["item_id"], r["neighbor_id"]): r["score"] for r in got} == pytest.approx(want, abs=1e-9)
+
+
+def test_fitting_lets_go_of_earlier_shuffles(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
+    factorization.train_als(planted_ratings(spark), rank=2, iterations=3, blocks=2)
+    assert set(folder.glob("rdd-*")) - before
