@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import struct
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -279,6 +281,18 @@ def test_asked_pairs_compare_no_other_vectors(spark, monkeypatch):
     assert {(r["item_id"], r["neighbor_id"]): r["score"] for r in got} == pytest.approx(want, abs=1e-9)
 
 
+def test_users_with_many_equal_scores_need_little_memory():
+    items = pd.DataFrame({"_side": 1, "id": np.arange(8192)[::-1], "features": [np.ones(2)] * 8192, "_seen": None})
+    users = pd.DataFrame({"_side": 0, "id": np.arange(256), "features": [np.ones(2)] * 256,
+                          "_seen": [np.array([0, 2])] * 256})
+    tracemalloc.start()
+    found = factorization._block_top_k(0.0, 3)(pd.concat([users, items], ignore_index=True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["item_id"].tolist() == [1, 3, 4] * 256
+    assert peak < 100e6
+
+
 def test_fitting_lets_go_of_earlier_shuffles(spark):
     folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     before = set(folder.glob("rdd-*"))
