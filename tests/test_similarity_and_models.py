@@ -293,6 +293,17 @@ def test_users_with_many_equal_scores_need_little_memory():
     assert peak < 100e6
 
 
+def test_many_vectors_probing_one_cluster_need_little_memory():
+    queries = pd.DataFrame({"_role": 0, "id": np.arange(20_000), "unit": [np.array([0.6, 0.8])] * 20_000})
+    members = queries.iloc[:1000][::-1].assign(_role=1)
+    tracemalloc.start()
+    found = similarity._cluster_scorer(0.6, 2)(pd.concat([queries, members], ignore_index=True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.groupby("item_id")["neighbor_id"].apply(list).iloc[:4].tolist() == [[1, 2], [0, 2], [0, 1], [0, 1]]
+    assert len(found) == 40_000 and peak < 100e6
+
+
 def test_fitting_lets_go_of_earlier_shuffles(spark):
     folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     before = set(folder.glob("rdd-*"))
