@@ -214,6 +214,16 @@ def test_no_passage_at_the_limit_is_left_out(spark):
     assert all(row.component_id == row.doc_id - row.doc_id % 3 for row in found)
 
 
+def test_words_of_compared_texts_are_stored_in_few_bytes(spark):
+    text = " ".join(f"word{number % 37}" for number in range(300))
+    docs = spark.createDataFrame([(1, text)], "text_key long, text string")
+    held = passages.worded_texts(docs, docs.select(F.col("text_key").alias("key"))).first()["words"]
+    assert len(held) == 300 * passages.WORD_BYTES < 300 * 8
+    shingles = passages.part_shingles(bytes(held))
+    assert len(shingles) == 296 and len(set(shingles.tolist())) == 37
+    assert (shingles[37:] == shingles[:-37]).all()
+
+
 def test_passages_connect_all_texts_that_share_one(spark):
     # Made-up texts: the first two share one passage, the next two another, and all four a third one.
     rng = random.Random(22)
